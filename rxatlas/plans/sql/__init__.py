@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file reads the input tables registered as views under
+their own names and is used by the tests to check the Spark plan.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file in this folder."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
