@@ -375,3 +375,161 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             ("air_quality_monthly", _air(t)),
         ]
     )
+
+
+# --- model -----------------------------------------------------------------------
+
+
+def _features(t: Inputs) -> DataFrame:
+    from rxatlas.operators import ml
+
+    return ml.feature_table(_atlas(t), CATEGORY)
+
+
+def _model(spark: SparkSession, data_dir: str):
+    from rxatlas.plans import models
+
+    rows = _features(Inputs(spark, data_dir))
+    return models.fitted_on_all_rows(spark, data_dir, rows), rows
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows: features and log-rate label."""
+    return _features(Inputs(spark, data_dir))
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded row-level 80/20 split of the model rows."""
+    from rxatlas.operators import ml
+
+    split = ml.holdout_split(_features(Inputs(spark, data_dir)), ml.ROW_KEY, 0.2, 42)
+    return split.select(*ml.ROW_KEY, "part")
+
+
+def grouped_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split keeping each practice on one side."""
+    from rxatlas.operators import ml
+
+    split = ml.holdout_split(_features(Inputs(spark, data_dir)), ["practice_code"], 0.2, 42)
+    return split.select(*ml.ROW_KEY, "part")
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree predictions of the log rate for every model row."""
+    from rxatlas.operators import ml
+
+    (model, _), rows = _model(spark, data_dir)
+    return ml.predict(model, rows).select(*ml.ROW_KEY, "label", "prediction")
+
+
+def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R squared of five contiguous, unshuffled folds."""
+    from rxatlas.operators import ml
+    from rxatlas.plans.models import MODEL_PARAMS
+
+    folds = ml.cross_validate(_features(Inputs(spark, data_dir)), 5, **MODEL_PARAMS)
+    return spark.createDataFrame(folds, "fold int, n_test bigint, r2 double")
+
+
+def train_prescribing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the model, refit on all rows and save it; one report row."""
+    from rxatlas.operators import ml
+    from rxatlas.plans import models
+    from rxatlas.session import scratch_path
+
+    rows = _features(Inputs(spark, data_dir))
+    params = models.MODEL_PARAMS
+    report, final = ml.train_and_evaluate(
+        rows, 50, 5, 0.2, params["seed"], trees=params["trees"], depth=params["depth"], rate=params["rate"]
+    )
+    models.save_model(final, scratch_path(spark, "prescribing-model"))
+    schema = "method string, n_rows bigint, n_test bigint, r2 double, mae_log double, mae_raw double"
+    return spark.createDataFrame([report], schema)
+
+
+def tree_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row and feature tree Shapley attributions."""
+    from rxatlas.plans import models
+
+    (model, path), rows = _model(spark, data_dir)
+    return models.attributions(spark, model, path, rows)
+
+
+def explain_prescribing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution."""
+    from rxatlas.operators import shap
+    from rxatlas.plans import models
+
+    (model, path), rows = _model(spark, data_dir)
+    return shap.importance(models.attributions(spark, model, path, rows))
+
+
+def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions before and after a save and load of the model."""
+    from rxatlas.plans import models
+    from rxatlas.session import scratch_path
+
+    (model, _), rows = _model(spark, data_dir)
+    return models.save_and_reload(model, scratch_path(spark, "saved-model"), rows)
+
+
+# --- sources and sinks -------------------------------------------------------------
+
+
+def latest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest three CSV extracts of the catalogue with their locations."""
+    from rxatlas.sources.catalogue import latest_extracts as pick
+
+    return pick(Inputs(spark, data_dir).extract_resources, "CSV", 3)
+
+
+def ingest_prescribing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the newest extracts' region rows under the checkpoint root and read them all back.
+
+    Each chosen extract's rows are those of the prescriptions table with its
+    name; a second call on the same landing folder would land nothing.
+    """
+    from rxatlas.session import scratch_path
+    from rxatlas.sources.extracts import ingest_extracts, read_landed
+
+    t = Inputs(spark, data_dir)
+    raw = t.prescriptions
+    root = scratch_path(spark, "landing")
+    ingest_extracts(spark, t.extract_resources, lambda name, _loc: raw.where(F.col("extract_name") == name), root, REGION_KEYWORDS)
+    return read_landed(spark, root)
+
+
+def export_practices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the practice register as CSV and read it back with its types."""
+    from rxatlas.schemas import REGISTER_SCHEMA
+    from rxatlas.session import scratch_path
+    from rxatlas.sources.sinks import export_csv, read_csv
+
+    path = export_csv(_register(Inputs(spark, data_dir)), scratch_path(spark, "gp_practices_csv"))
+    return read_csv(spark, path, REGISTER_SCHEMA)
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish atlas, band-category means and register; report what reads back."""
+    from rxatlas.plans.jobs import publish_tables
+    from rxatlas.session import scratch_path
+
+    t = Inputs(spark, data_dir)
+    atlas = _atlas(t)
+    return publish_tables(
+        spark,
+        scratch_path(spark, "published"),
+        atlas=atlas,
+        band_means=aggregate.band_category_means(atlas),
+        register=_register(t),
+    )
+
+
+def read_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published atlas read for serving with its declared schema."""
+    from rxatlas.schemas import ATLAS_SCHEMA
+    from rxatlas.session import scratch_path
+    from rxatlas.sources.sinks import read_published, replace_table
+
+    replace_table(spark, _atlas(Inputs(spark, data_dir)), "atlas_monthly", scratch_path(spark, "serving"))
+    return read_published(spark, "atlas_monthly", ATLAS_SCHEMA)
