@@ -45,7 +45,7 @@ def usable_files(files: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
     body = F.coalesce(F.col("body"), F.lit(""))
     trimmed = _strip(body)
     lines = F.filter(F.split(body, r"\r?\n"), lambda ln: ln.rlike(r"\S"))
-    header = F.element_at(lines, preamble + 1)
+    header = F.try_element_at(lines, F.lit(preamble + 1))
     fields = F.transform(F.split(header, ","), lambda f: _strip(f))
     usable = (
         (F.length(trimmed) > 0)

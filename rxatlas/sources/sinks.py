@@ -28,6 +28,8 @@ def _point_table(spark: SparkSession, name: str, location: str) -> None:
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
+    if spark.sql(f"DESCRIBE TABLE {name}").where(F.col("col_name") == "# Partition Information").count():
+        spark.catalog.recoverPartitions(name)
 
 
 def replace_table(
@@ -137,6 +139,17 @@ def merge_into_path(
     )
 
 
+def stage_batch(spark: SparkSession, batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
+    """Materialise one streaming micro-batch under ``root/epoch=<id>`` and read it back.
+
+    A replayed epoch overwrites its own folder, so staging is idempotent, and
+    later steps read the staged rows instead of recomputing the batch.
+    """
+    path = f"{root.rstrip('/')}/epoch={epoch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_by_key(
     spark: SparkSession,
     name: str,
@@ -150,5 +163,6 @@ def upsert_by_key(
         raise ValueError(f"table {name} does not exist")
     cols = spark.table(name).columns
     merge_into_path(spark, location, source.select(*cols), keys, partition_by)
+    spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.operators.prepare import build_fact
 from rxatlas.schemas import ATLAS_KEY, PRESCRIPTION_SCHEMA, ROLLUP_SCHEMA, conform
-from rxatlas.sources.sinks import merge_into_path
+from rxatlas.sources.sinks import merge_into_path, stage_batch
 from rxatlas.streaming.extracts import extract_rows
 
 SUBSTANCE = "bnf_chemical_substance_code"
@@ -63,18 +63,15 @@ def maintain_rollup(
     fact = build_fact(conform(extract_rows(spark, source_dir), PRESCRIPTION_SCHEMA))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.persist()
-        try:
-            if updates.isEmpty():
-                return
-            months = updates.select("year", "month").distinct()
-            merge_into_path(spark, partial_path, updates, [*ATLAS_KEY, SUBSTANCE], ["year", "month"], null_safe=True)
-            partials = spark.read.parquet(partial_path)
-            touched = partials.join(months, [partials.year.eqNullSafe(months.year), partials.month.eqNullSafe(months.month)], "left_semi")
-            rebuilt = rollup_from_partials(touched)
-            merge_into_path(spark, rollup_path, rebuilt, list(ATLAS_KEY), ["year", "month"], null_safe=True)
-        finally:
-            updates.unpersist()
+        updates = stage_batch(spark, batch, f"{table_dir}/_batches", epoch_id)
+        if updates.isEmpty():
+            return
+        months = updates.select("year", "month").distinct()
+        merge_into_path(spark, partial_path, updates, [*ATLAS_KEY, SUBSTANCE], ["year", "month"], null_safe=True)
+        partials = spark.read.parquet(partial_path)
+        on = [partials.year.eqNullSafe(months.year), partials.month.eqNullSafe(months.month)]
+        rebuilt = rollup_from_partials(partials.join(months, on, "left_semi"))
+        merge_into_path(spark, rollup_path, rebuilt, list(ATLAS_KEY), ["year", "month"], null_safe=True)
 
     writer = (
         substance_partials(fact)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxatlas.functions.rounding import round_half_away
 from rxatlas.operators.sensors import parse_readings, readings_long, usable_files
 from rxatlas.schemas import AIR_QUALITY_SCHEMA, conform
-from rxatlas.sources.sinks import merge_into_path
+from rxatlas.sources.sinks import merge_into_path, stage_batch
 
 KEY = ("station", "pollutant", "year", "month")
 
@@ -48,16 +48,14 @@ def maintain_station_means(
     )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.select(
+        means = batch.select(
             *KEY,
             round_half_away(F.col("total") / F.col("n"), 2).alias("mean_concentration"),
             F.lit(False).alias("is_synthetic"),
-        ).persist()
-        try:
-            if not updates.isEmpty():
-                merge_into_path(spark, means_path, updates, list(KEY), ["year"], null_safe=True)
-        finally:
-            updates.unpersist()
+        )
+        updates = stage_batch(spark, means, f"{table_dir}/_batches", epoch_id)
+        if not updates.isEmpty():
+            merge_into_path(spark, means_path, updates, list(KEY), ["year"], null_safe=True)
 
     writer = running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
