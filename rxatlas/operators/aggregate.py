@@ -33,33 +33,49 @@ def entity_dimension(raw: DataFrame, key: str = "practice_code") -> DataFrame:
 
     Each attribute is its own maximum (binary UTF-8 order), so the values may
     come from different rows; ``prescribing_rows`` counts every row.
+
+    String maxima cannot use Spark's hash aggregate buffers, so the rows are
+    first hash-aggregated with the attributes as grouping keys (a practice has
+    few attribute variants); the sort-based maxima then run on that small set.
     """
-    return (
+    attrs = [src for _, src in REGISTER_ATTRIBUTES]
+    variants = (
         raw.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("organisation_code"))
-        .agg(
-            *[F.max(src).alias(out) for out, src in REGISTER_ATTRIBUTES],
-            F.count(F.lit(1)).alias("prescribing_rows"),
-        )
+        .groupBy(key, *dict.fromkeys(attrs))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return variants.groupBy(F.col(key).alias("organisation_code")).agg(
+        *[F.max(src).alias(out) for out, src in REGISTER_ATTRIBUTES],
+        F.sum("_rows").cast("bigint").alias("prescribing_rows"),
     )
 
 
+ROLLUP_LABELS = ("practice_name", "postcode", "icb_name", "icb_code")
+
+
 def monthly_rollup(fact: DataFrame) -> DataFrame:
     """Practice x month x category rollup of the fact.
 
     Labels are independent maxima, money and items are sums (NULL when all
     inputs are NULL) and ``unique_substances`` is an exact distinct count.
     NULL keys form their own groups.
+
+    The first level is a hash aggregate keyed by group, substance and label
+    values, which collapses repeated rows and presentations map-side; the
+    string maxima and the distinct count then run on the reduced rows.
     """
-    return fact.groupBy(*ATLAS_KEY).agg(
-        F.max("practice_name").alias("practice_name"),
-        F.max("postcode").alias("postcode"),
-        F.max("icb_name").alias("icb_name"),
-        F.max("icb_code").alias("icb_code"),
+    substance = "bnf_chemical_substance_code"
+    partial = fact.groupBy(*ATLAS_KEY, substance, *ROLLUP_LABELS).agg(
+        F.sum("items").alias("items"),
+        F.sum("nic").alias("nic"),
+        F.sum("actual_cost").alias("actual_cost"),
+    )
+    return partial.groupBy(*ATLAS_KEY).agg(
+        *[F.max(c).alias(c) for c in ROLLUP_LABELS],
         F.sum("items").cast("bigint").alias("items"),
         F.sum("nic").alias("nic"),
         F.sum("actual_cost").alias("actual_cost"),
-        F.count_distinct("bnf_chemical_substance_code").alias("unique_substances"),
+        F.count_distinct(substance).alias("unique_substances"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxatlas.functions.codes import lookup_key
@@ -92,6 +92,27 @@ def attach_rate(
     )
 
 
+def attach_rate_window(
+    rollup: DataFrame,
+    periods: int = 3,
+    uptake: float = 0.7,
+    default: float = 6500.0,
+    per: float = 1000.0,
+    key: str = "practice_code",
+) -> DataFrame:
+    """As :func:`attach_rate` with the estimate from a window over each practice's rows.
+
+    est = round(total items / periods / uptake), half away from zero; rows
+    with a NULL practice code match no estimate and get ``default``.
+    """
+    total = F.sum("items").over(Window.partitionBy(key))
+    est = round_half_away(F.try_divide(total / F.lit(float(periods)), F.lit(float(uptake))), 0)
+    size = F.when(F.col(key).isNotNull(), est).otherwise(F.lit(float(default)))
+    size = F.coalesce(size, F.lit(float(default)))
+    rate = round_half_away(F.try_divide(F.col("items").cast("double"), F.col("est_list_size")) * F.lit(float(per)), 2)
+    return rollup.withColumn("est_list_size", size).withColumn("items_per_1000", rate)
+
+
 def attach_exposure(df: DataFrame, exposure: DataFrame) -> DataFrame:
     """Add the month's pollutant means and flags; months without readings stay NULL.
 

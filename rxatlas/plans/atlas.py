@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.operators import aggregate, banding, linkage, prepare, sensors
 from rxatlas.schemas import ATLAS_SCHEMA, PROXY_ATLAS_SCHEMA, conform
+from rxatlas.session import materialize
 
 DEPRIVATION_COLUMNS = ("fid", "lsoa11cd", "lsoa11nm", "lad19cd", "lad19nm", "imd19")
 
@@ -41,14 +42,14 @@ def practice_bands(practices: DataFrame, postcodes: DataFrame, imd_lsoa: DataFra
 
     ``practices`` needs ``organisation_code`` and ``postcode``.
     """
-    located = linkage.locate_entities(practices, postcodes, imd_lsoa)
+    located = materialize(linkage.locate_entities(practices, postcodes, imd_lsoa))
     banded = banding.quantile_bands(located, "imd19", 5, default=3, out="imd_quintile")
     return banded.select("organisation_code", "lsoa21cd", "imd19", "imd_quintile")
 
 
 def approx_practice_bands(practices: DataFrame, postcodes: DataFrame, imd_lsoa: DataFrame) -> DataFrame:
     """As :func:`practice_bands` with sketched quantile edges."""
-    located = linkage.locate_entities(practices, postcodes, imd_lsoa)
+    located = materialize(linkage.locate_entities(practices, postcodes, imd_lsoa))
     banded = banding.approx_quantile_bands(located, "imd19", 5, default=3, out="imd_quintile")
     return banded.select("organisation_code", "imd19", "imd_quintile")
 
@@ -61,8 +62,15 @@ def air_quality(sensor_files: DataFrame, fallback: DataFrame) -> DataFrame:
 
 
 def rated_rollup(prescriptions: DataFrame, periods: int | None = 3, uptake: float = 0.7) -> DataFrame:
-    """Monthly rollup with estimated list size and items per 1,000."""
+    """Monthly rollup with estimated list size and items per 1,000.
+
+    The practice total is a window sum over the practice's rollup rows (at
+    most months x categories of them, even for the largest practice), so no
+    aggregate-and-join-back is needed.
+    """
     rollup = aggregate.monthly_rollup(prepare.build_fact(prescriptions))
+    if periods is not None:
+        return linkage.attach_rate_window(rollup, periods, uptake)
     sizes = aggregate.estimate_population(rollup, periods, uptake)
     return linkage.attach_rate(rollup, sizes)
 
@@ -95,8 +103,12 @@ def atlas_monthly(
     imd_lsoa: DataFrame,
     air: DataFrame,
 ) -> DataFrame:
-    """The final atlas: one row per year, month, practice and category."""
-    rated = rated_rollup(prescriptions)
+    """The final atlas: one row per year, month, practice and category.
+
+    The rated rollup is materialised once: the atlas rows and the practice
+    table (postcode, then band) both read it, so the facts are scanned once.
+    """
+    rated = materialize(rated_rollup(prescriptions))
     bands = practice_bands(practices_from_rollup(rated), postcodes, imd_lsoa)
     return atlas_from_parts(rated, bands, air)
 
@@ -107,7 +119,7 @@ def proxy_atlas(prescriptions: DataFrame, imd_summary: DataFrame, air: DataFrame
     Median rank, median band (half-even to an integer) and the most deprived
     area are one-row aggregates read as scalar subqueries.
     """
-    rated = rated_rollup(prescriptions)
+    rated = materialize(rated_rollup(prescriptions))
     ctx = aggregate.median_context(imd_summary).select(F.struct("median_imd_quintile", "median_imd19")).scalar()
     worst = banding.most_deprived_area(imd_summary).select("lsoa21cd").scalar()
     with_air = linkage.attach_exposure(rated, aggregate.exposure_by_month(air))

@@ -42,12 +42,16 @@ def _bands(t: Inputs) -> DataFrame:
     return plan.practice_bands(_register(t), t.postcode_areas, _imd_lsoa(t))
 
 
+
 def _air(t: Inputs) -> DataFrame:
     return plan.air_quality(t.sensor_files, t.exposure_fallback)
 
 
 def _atlas(t: Inputs) -> DataFrame:
-    return plan.atlas_monthly(t.prescriptions, t.postcode_areas, _imd_lsoa(t), _air(t))
+    """The atlas, materialised: analysis queries read it several times."""
+    from rxatlas.session import materialize
+
+    return materialize(plan.atlas_monthly(t.prescriptions, t.postcode_areas, _imd_lsoa(t), _air(t)))
 
 
 def _cohort(t: Inputs, category: str | None = CATEGORY) -> DataFrame:
@@ -229,7 +233,8 @@ def exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_atlas_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final practice x month x category atlas."""
-    return _atlas(Inputs(spark, data_dir))
+    t = Inputs(spark, data_dir)
+    return plan.atlas_monthly(t.prescriptions, t.postcode_areas, _imd_lsoa(t), _air(t))
 
 
 def build_proxy_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
