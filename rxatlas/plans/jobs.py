@@ -143,6 +143,41 @@ def analyse_atlas(spark: SparkSession, out_root: str) -> dict:
     return headline.first().asDict()
 
 
+def build_proxy_atlas(spark: SparkSession, out_root: str) -> dict:
+    """Write the proxy ``atlas_monthly`` (regional context instead of practice areas)."""
+    from rxatlas.schemas import PROXY_ATLAS_SCHEMA
+
+    raw = _require(spark, "prescribing_raw")
+    air = _require(spark, "air_quality_monthly")
+    summary = plan.area_summary(_require(spark, "imd_lsoa"), _require(spark, "boundaries"))
+    atlas = replace_table(spark, conform(plan.proxy_atlas(raw, summary, air), PROXY_ATLAS_SCHEMA), "atlas_monthly", out_root)
+    return {"atlas_monthly": _counts(atlas)}
+
+
+def train_model(spark: SparkSession, model_path: str, min_rows: int = 50, **params) -> dict:
+    """Evaluate the boosted-tree model, refit on all rows and save it."""
+    from rxatlas.operators import ml
+    from rxatlas.plans.models import MODEL_PARAMS, save_model
+
+    rows = ml.feature_table(_require(spark, "atlas_monthly"))
+    p = {**MODEL_PARAMS, **params}
+    seed = p.pop("seed")
+    report, model = ml.train_and_evaluate(rows, min_rows, 5, 0.2, seed, **p)
+    save_model(model, model_path)
+    return {**report, "model_path": model_path}
+
+
+def explain_model(spark: SparkSession, model_path: str, out_root: str) -> dict:
+    """Attribute the saved model's predictions; write the long attribution table."""
+    from rxatlas.operators import ml, shap
+    from rxatlas.plans.models import load_model
+
+    rows = ml.feature_table(_require(spark, "atlas_monthly"))
+    model = load_model(model_path)
+    long = replace_table(spark, shap.shap_values(spark, model, model_path, rows, ml.FEATURES, ml.ROW_KEY), "shap_values", out_root)
+    return {"importance": [r.asDict() for r in shap.importance(long).collect()]}
+
+
 def publish_tables(spark: SparkSession, root: str, atlas: DataFrame, band_means: DataFrame, register: DataFrame) -> DataFrame:
     """Replace the three dashboard tables and report rows and columns read back."""
     frames = {"atlas_monthly": atlas, "analysis_quintile": band_means, "gp_practices": register}
@@ -160,6 +195,9 @@ def inputs_of(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 __all__ = [
+    "build_proxy_atlas",
+    "train_model",
+    "explain_model",
     "ingest_prescribing",
     "build_area_deprivation",
     "ingest_air_quality",

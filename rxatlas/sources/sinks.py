@@ -49,6 +49,30 @@ def replace_table(
     return spark.table(name)
 
 
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest committed version folder of table ``name`` under ``root``.
+
+    Version folders sort by creation time; only folders whose write committed
+    (they hold ``_SUCCESS``) count, so a failed write is never picked up.
+    """
+    from rxatlas.sources.files import child_directories
+
+    base = f"{root.rstrip('/')}/{name}"
+    for version in sorted(child_directories(spark, base), reverse=True):
+        if path_exists(spark, f"{base}/{version}/_SUCCESS"):
+            return f"{base}/{version}"
+    return None
+
+
+def register_latest(spark: SparkSession, root: str, name: str) -> bool:
+    """Point catalog table ``name`` at its newest committed version, if any."""
+    location = latest_version(spark, root, name)
+    if location is None:
+        return False
+    _point_table(spark, name, location)
+    return True
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Current version folder of a table, or None when it does not exist."""
     if not spark.catalog.tableExists(name):
