@@ -56,11 +56,16 @@ def maintain_rollup(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int = 8,
 ):
-    """Start the streaming rollup; the result table is ``{table_dir}/rollup``."""
+    """Start the streaming rollup; the result table is ``{table_dir}/rollup``.
+
+    Each micro-batch costs two partition merges, so several extract files are
+    taken per batch; results do not depend on the batch size.
+    """
     partial_path = f"{table_dir}/substances"
     rollup_path = f"{table_dir}/rollup"
-    fact = build_fact(conform(extract_rows(spark, source_dir), PRESCRIPTION_SCHEMA))
+    fact = build_fact(conform(extract_rows(spark, source_dir, files_per_batch=files_per_batch), PRESCRIPTION_SCHEMA))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         updates = stage_batch(spark, batch, f"{table_dir}/_batches", epoch_id)
