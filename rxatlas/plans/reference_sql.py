@@ -448,3 +448,34 @@ WHERE items_per_1000 IS NOT NULL AND imd19 IS NOT NULL AND mean_no2 IS NOT NULL
 """
 
 QUERIES_WITH_SQL = QUERIES_WITH_SQL | {"ingest_prescribing_extracts", "feature_table"}
+
+BUILD_PROXY_ATLAS_SQL = f"""
+WITH s AS ({IMD_SUMMARY_SQL}),
+ctx AS (SELECT CAST(median(imd19) AS DOUBLE) AS median_imd19, CAST(round_even(median(imd_quintile), 0) AS INTEGER) AS q FROM s),
+worst AS (SELECT lsoa21cd FROM s WHERE imd19 IS NOT NULL ORDER BY imd19, lsoa21cd NULLS LAST LIMIT 1)
+SELECT r.year, r.month, r.practice_code, r.practice_name, r.postcode, r.icb_name, r.icb_code,
+       r.drug_category, r.items, r.nic, r.actual_cost, r.unique_substances, r.est_list_size,
+       r.items_per_1000, (SELECT lsoa21cd FROM worst) AS lsoa21cd, ctx.median_imd19, ctx.q AS imd_quintile,
+       e.mean_no2, e.no2_synthetic, e.mean_pm25, e.pm25_synthetic
+FROM ({RATED_SQL}) r CROSS JOIN ctx
+LEFT JOIN ({EXPOSURE_BY_MONTH_SQL}) e ON r.year = e.year AND r.month = e.month
+"""
+
+# Spearman's rho: Pearson correlation of average ranks (ties share the mean rank).
+SPEARMAN_CORRELATION_SQL = f"""
+WITH p AS (
+    SELECT practice_code, round(avg(mean_no2), 6) AS x, avg(items_per_1000) AS y
+    FROM ({ATLAS_SQL}) WHERE imd19 IS NOT NULL AND drug_category = 'respiratory' GROUP BY practice_code
+), q AS (SELECT * FROM p WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (
+    SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+           rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+    FROM q
+)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 3 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0
+            THEN round(covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)), 3) END AS r
+FROM r
+"""
+
+QUERIES_WITH_SQL = QUERIES_WITH_SQL | {"build_proxy_atlas", "spearman_correlation"}
