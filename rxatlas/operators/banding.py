@@ -41,11 +41,11 @@ def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> Da
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     below = F.sum("_cnt").over(running) - F.col("_cnt")
-    n = values.agg(F.count(F.lit(1))).scalar()
+    n = F.count(F.lit(1))
+    thresholds = values.agg(F.array(*[F.floor(F.lit(k) * (n - F.lit(1)) / F.lit(q)) for k in range(1, q)])).scalar()
     band: Column = F.lit(1)
     for k in range(1, q):
-        threshold = F.floor(F.lit(k) * (n - F.lit(1)) / F.lit(q))
-        band = band + F.when(F.col("_below") > threshold, 1).otherwise(0)
+        band = band + F.when(F.col("_below") > F.element_at(thresholds, k), 1).otherwise(0)
     table = counts.select(column, below.alias("_below"))
     if check_edges:
         probs = [i / q for i in range(q + 1)]
