@@ -298,3 +298,29 @@ def monthly_band_trend(cohort_rows: DataFrame) -> DataFrame:
         F.count_distinct("practice_code").alias("practices"),
         round_half_away(F.avg("items_per_1000"), 2).alias("avg_rate"),
     )
+
+
+def district_profile(atlas: DataFrame, districts: DataFrame, category: str = "antidepressants") -> DataFrame:
+    """Per 2021 district of the practices' areas: practices, ranked practices and mean rate.
+
+    Practices are placed in a district through their area (district lookup);
+    unlocated practices and areas missing from the lookup drop out.
+    """
+    lookup = districts.select("lsoa21cd", "ltla22cd", "ltla22nm")
+    rows = cohort(atlas, category, real_only=False).join(lookup, "lsoa21cd", "inner")
+    return rows.groupBy("ltla22cd", "ltla22nm").agg(
+        F.count_distinct("practice_code").alias("practices"),
+        F.count_distinct(F.when(F.col("imd19").isNotNull(), F.col("practice_code"))).alias("ranked_practices"),
+        round_half_away(F.avg("items_per_1000"), 2).alias("avg_rate"),
+    )
+
+
+def band_cost_profile(atlas: DataFrame) -> DataFrame:
+    """Per band and category over real-rank rows: items, actual cost and cost per item."""
+    grouped = cohort(atlas, None).groupBy("imd_quintile", "drug_category").agg(
+        F.sum("items").cast("bigint").alias("items"),
+        F.sum("actual_cost").alias("actual_cost"),
+    )
+    return grouped.withColumn(
+        "cost_per_item", round_half_away(F.try_divide(F.col("actual_cost"), F.col("items").cast("double")), 2)
+    )

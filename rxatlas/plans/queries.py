@@ -538,3 +538,17 @@ def read_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replace_table(spark, _atlas(Inputs(spark, data_dir)), "atlas_monthly", scratch_path(spark, "serving"))
     return read_published(spark, "atlas_monthly", ATLAS_SCHEMA)
+
+
+# --- further profiles ----------------------------------------------------------------
+
+
+def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Antidepressant rate profile per local-authority district of the practices' areas."""
+    t = Inputs(spark, data_dir)
+    return aggregate.district_profile(_atlas(t), t.district_lookup, CATEGORY)
+
+
+def band_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, actual cost and cost per item per deprivation band and category."""
+    return aggregate.band_cost_profile(_atlas(Inputs(spark, data_dir)))

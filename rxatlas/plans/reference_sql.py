@@ -479,3 +479,19 @@ FROM r
 """
 
 QUERIES_WITH_SQL = QUERIES_WITH_SQL | {"build_proxy_atlas", "spearman_correlation"}
+
+DISTRICT_PROFILE_SQL = f"""
+SELECT d.ltla22cd, d.ltla22nm, count(DISTINCT a.practice_code) AS practices,
+       count(DISTINCT CASE WHEN a.imd19 IS NOT NULL THEN a.practice_code END) AS ranked_practices,
+       round(avg(a.items_per_1000), 2) AS avg_rate
+FROM ({ATLAS_SQL}) a JOIN district_lookup d ON a.lsoa21cd = d.lsoa21cd
+WHERE a.drug_category = 'antidepressants' GROUP BY d.ltla22cd, d.ltla22nm
+"""
+
+BAND_COST_PROFILE_SQL = f"""
+SELECT imd_quintile, drug_category, CAST(sum(items) AS BIGINT) AS items, sum(actual_cost) AS actual_cost,
+       round(sum(actual_cost) / sum(items), 2) AS cost_per_item
+FROM ({ATLAS_SQL}) WHERE imd19 IS NOT NULL GROUP BY imd_quintile, drug_category
+"""
+
+QUERIES_WITH_SQL = QUERIES_WITH_SQL | {"district_profile", "band_cost_profile"}
