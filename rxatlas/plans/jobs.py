@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from rxatlas.operators import aggregate, banding, linkage, prepare, stats
 from rxatlas.plans import atlas as plan
-from rxatlas.plans.inputs import Inputs
 from rxatlas.schemas import (
     AIR_QUALITY_SCHEMA,
     ANALYSIS_QUINTILE_SCHEMA,
     ATLAS_SCHEMA,
     AREA_DEPRIVATION_SCHEMA,
     PRACTICE_BANDS_SCHEMA,
-    PRESCRIPTION_SCHEMA,
     REGISTER_SCHEMA,
     conform,
 )
@@ -187,24 +185,3 @@ def publish_tables(spark: SparkSession, root: str, atlas: DataFrame, band_means:
         back = read_published(spark, name, schema)
         report.append((name, back.count(), len(back.columns)))
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
-
-
-def inputs_of(spark: SparkSession, data_dir: str) -> Inputs:
-    """The landed input tables of ``data_dir``."""
-    return Inputs(spark, data_dir)
-
-
-__all__ = [
-    "build_proxy_atlas",
-    "train_model",
-    "explain_model",
-    "ingest_prescribing",
-    "build_area_deprivation",
-    "ingest_air_quality",
-    "build_practice_register",
-    "locate_and_band",
-    "build_atlas",
-    "analyse_atlas",
-    "publish_tables",
-    "PRESCRIPTION_SCHEMA",
-]

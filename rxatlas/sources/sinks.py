@@ -97,10 +97,13 @@ def read_published(spark: SparkSession, name: str, schema: StructType) -> DataFr
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV export (one file; for dimension-sized tables), text untrimmed."""
+    """Headered CSV export, text untrimmed.
+
+    Written in parallel: one headered part file per task in one output folder,
+    which :func:`read_csv` reads back as one table.
+    """
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
