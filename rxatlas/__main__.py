@@ -42,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--extracts", type=int, default=3, help="newest extracts to land")
     p.add_argument("--districts", default="", help="district codes, comma-separated (default: all)")
     p.add_argument("--csv", help="register CSV export folder")
+    p.add_argument("--extract-dir", help="folder of fetched extract CSVs named <extract name>.csv")
+    p.add_argument("--records", help="deprivation feature-record JSON documents (instead of --data)")
+    p.add_argument("--boundary-file", help="GeoJSON boundary collection (instead of --data)")
+    p.add_argument("--sensor-dir", help="folder of raw station CSV files (instead of --data)")
     p.add_argument("--model", help="model folder")
     p.add_argument("--trees", type=int, default=200)
     p.add_argument("--depth", type=int, default=3)
@@ -58,18 +62,35 @@ def main(argv: list[str] | None = None) -> int:
         register_latest(spark, args.out, name)
     t = Inputs(spark, args.data) if args.data else None
     if args.step == "ingest-extracts":
-        raw = t.prescriptions
+        if args.extract_dir:
+            from rxatlas.functions.codes import sanitize_name
+            from rxatlas.sources.extracts import read_extracts
+
+            def reader(name, _loc):
+                return read_extracts(spark, f"{args.extract_dir}/{sanitize_name(name)}.csv")
+        else:
+            raw = t.prescriptions
+
+            def reader(name, _loc):
+                return raw.where(F.col("extract_name") == name)
+
         report = jobs.ingest_prescribing(
-            spark, t.extract_resources, lambda name, _loc: raw.where(F.col("extract_name") == name),
-            args.landing, args.out, args.keywords.split(","), args.extracts,
+            spark, t.extract_resources, reader, args.landing, args.out, args.keywords.split(","), args.extracts
         )
     elif args.step == "area-deprivation":
+        from rxatlas.sources.features import read_boundaries, read_feature_records
+
         districts = [d for d in args.districts.split(",") if d] or None
+        records = read_feature_records(spark, args.records) if args.records else t.deprivation_2011
+        boundaries = read_boundaries(spark, args.boundary_file) if args.boundary_file else t.area_boundaries
         report = jobs.build_area_deprivation(
-            spark, t.deprivation_2011, t.area_crosswalk, t.area_boundaries, t.district_lookup, args.out, districts
+            spark, records, t.area_crosswalk, boundaries, t.district_lookup, args.out, districts
         )
     elif args.step == "air-quality":
-        report = jobs.ingest_air_quality(spark, t.sensor_files, t.exposure_fallback, args.out)
+        from rxatlas.sources.sensors import read_sensor_directory
+
+        files = read_sensor_directory(spark, args.sensor_dir) if args.sensor_dir else t.sensor_files
+        report = jobs.ingest_air_quality(spark, files, t.exposure_fallback, args.out)
     elif args.step == "register":
         report = jobs.build_practice_register(spark, args.out, args.csv or f"{args.out}/gp_practices_csv")
     elif args.step == "bands":

@@ -12,7 +12,7 @@ def read_sensor_directory(spark: SparkSession, path: str, pattern: str = "*.csv"
     Each file is one record (``wholetext``), which suits many small
     station-year files.
     """
-    df = spark.read.option("wholetext", "true").option("pathGlobFilter", pattern).text(path)
+    df = spark.read.option("pathGlobFilter", pattern).text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

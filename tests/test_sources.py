@@ -88,3 +88,18 @@ def test_upsert_replaces_and_inserts(spark):
     assert got == [(2024, 1, "a", 10), (2024, 1, "b", 2), (2024, 2, "a", 3), (2024, 3, "c", 30)]
     again = sinks.upsert_by_key(spark, "t_upsert", source, ["year", "month", "k"])
     assert sorted((r.year, r.month, r.k, r.v) for r in again.collect()) == got
+
+
+def test_sensor_directory_reads_whole_files(spark):
+    from rxatlas.operators.sensors import station_monthly_means
+    from rxatlas.sources.sensors import read_sensor_directory
+
+    folder = _local(scratch_path(spark, "test-sensors"))
+    os.makedirs(folder)
+    # made-up station file for the test
+    body = "a\nb\nc\nd\nDate,NO2,Status\n03-02-2024,10,V\n04-02-2024,15,V\nEnd\n"
+    with open(os.path.join(folder, "S1_2024.csv"), "w") as fh:
+        fh.write(body)
+    files = read_sensor_directory(spark, folder)
+    assert [(r.file_name, r.body) for r in files.collect()] == [("S1_2024.csv", body)]
+    assert station_monthly_means(files).first().mean_concentration == 12.5
