@@ -47,15 +47,16 @@ def _air(t: Inputs) -> DataFrame:
     return plan.air_quality(t.sensor_files, t.exposure_fallback)
 
 
-def _atlas(t: Inputs) -> DataFrame:
-    """The atlas, materialised: analysis queries read it several times."""
+def _atlas(t: Inputs, reuse: bool = False) -> DataFrame:
+    """The atlas; materialised when the query reads it more than once."""
     from rxatlas.session import materialize
 
-    return materialize(plan.atlas_monthly(t.prescriptions, t.postcode_areas, _imd_lsoa(t), _air(t)))
+    atlas = plan.atlas_monthly(t.prescriptions, t.postcode_areas, _imd_lsoa(t), _air(t))
+    return materialize(atlas) if reuse else atlas
 
 
-def _cohort(t: Inputs, category: str | None = CATEGORY) -> DataFrame:
-    return prepare.cohort(_atlas(t), category)
+def _cohort(t: Inputs, category: str | None = CATEGORY, reuse: bool = False) -> DataFrame:
+    return prepare.cohort(_atlas(t, reuse), category)
 
 
 # --- preparation ----------------------------------------------------------------
@@ -296,7 +297,7 @@ def area_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six equal-width classes over the area rates."""
-    metric = aggregate.area_metric(_atlas(Inputs(spark, data_dir)), CATEGORY, "items_per_1000")
+    metric = aggregate.area_metric(_atlas(Inputs(spark, data_dir), reuse=True), CATEGORY, "items_per_1000")
     return banding.equal_width_bins(metric, "value", 6, "map_class").select("lsoa21cd", "value", "map_class")
 
 
@@ -346,18 +347,18 @@ def ols_trend_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Practices with unusually high antidepressant rates."""
-    return banding.zscore_outliers(_cohort(Inputs(spark, data_dir)))
+    return banding.zscore_outliers(_cohort(Inputs(spark, data_dir), reuse=True))
 
 
 def exclude_outlier_practices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort without outlier practices."""
-    return banding.exclude_outliers(_cohort(Inputs(spark, data_dir)))
+    return banding.exclude_outliers(_cohort(Inputs(spark, data_dir), reuse=True))
 
 
 def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disparity, both rank correlations and the outlier count in one row."""
     t = Inputs(spark, data_dir)
-    atlas = _atlas(t)
+    atlas = _atlas(t, reuse=True)
     ad = prepare.cohort(atlas, CATEGORY)
     resp = prepare.cohort(atlas, "respiratory")
     return stats.headline_summary(
@@ -388,7 +389,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features(t: Inputs) -> DataFrame:
     from rxatlas.operators import ml
 
-    return ml.feature_table(_atlas(t), CATEGORY)
+    return ml.feature_table(_atlas(t, reuse=True), CATEGORY)
 
 
 def _model(spark: SparkSession, data_dir: str):
@@ -520,7 +521,7 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from rxatlas.session import scratch_path
 
     t = Inputs(spark, data_dir)
-    atlas = _atlas(t)
+    atlas = _atlas(t, reuse=True)
     return publish_tables(
         spark,
         scratch_path(spark, "published"),
