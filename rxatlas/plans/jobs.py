@@ -161,18 +161,19 @@ def train_model(spark: SparkSession, model_path: str, min_rows: int = 50, **para
     p = {**MODEL_PARAMS, **params}
     seed = p.pop("seed")
     report, model = ml.train_and_evaluate(rows, min_rows, 5, 0.2, seed, **p)
-    save_model(model, model_path)
-    return {**report, "model_path": model_path}
+    saved = save_model(model, model_path)
+    return {**report, "model_path": saved}
 
 
 def explain_model(spark: SparkSession, model_path: str, out_root: str) -> dict:
     """Attribute the saved model's predictions; write the long attribution table."""
     from rxatlas.operators import ml, shap
-    from rxatlas.plans.models import load_model
+    from rxatlas.plans.models import current_model_path, load_model
 
     rows = ml.feature_table(_require(spark, "atlas_monthly"))
-    model = load_model(model_path)
-    long = replace_table(spark, shap.shap_values(spark, model, model_path, rows, ml.FEATURES, ml.ROW_KEY), "shap_values", out_root)
+    saved = current_model_path(model_path)
+    model = load_model(saved)
+    long = replace_table(spark, shap.shap_values(spark, model, saved, rows, ml.FEATURES, ml.ROW_KEY), "shap_values", out_root)
     return {"importance": [r.asDict() for r in shap.importance(long).collect()]}
 
 

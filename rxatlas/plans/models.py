@@ -7,12 +7,16 @@ save round trip reuse the fit instead of boosting again.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxatlas.operators import ml, shap
 from rxatlas.session import scratch_path
+from rxatlas.sources.files import child_directories, path_exists
 
 MODEL_PARAMS = {"trees": 200, "depth": 3, "rate": 0.05, "seed": 42}
 
@@ -20,13 +24,31 @@ _FITTED: dict[tuple, tuple[PipelineModel, str]] = {}
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Persist the fitted pipeline, replacing an earlier save at ``path``."""
-    model.write().overwrite().save(path)
-    return path
+    """Persist the fitted pipeline as the new current model at ``path``.
+
+    Each save is a new version folder under ``path``, so a later save
+    replaces an earlier one for readers without deleting anything; returns
+    the version folder.
+    """
+    location = f"{path.rstrip('/')}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    model.write().save(location)
+    return location
+
+
+def current_model_path(path: str) -> str:
+    """The newest complete save under ``path`` (or ``path`` itself for a plain save)."""
+    spark = SparkSession.getActiveSession()
+    best = None
+    for version in sorted(child_directories(spark, path), reverse=True):
+        if path_exists(spark, f"{path.rstrip('/')}/{version}/metadata/_SUCCESS"):
+            best = f"{path.rstrip('/')}/{version}"
+            break
+    return best or path
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load the current model saved under ``path``."""
+    return PipelineModel.load(current_model_path(path))
 
 
 def fitted_on_all_rows(spark: SparkSession, key: str, rows: DataFrame, **params) -> tuple[PipelineModel, str]:

@@ -97,31 +97,34 @@ def read_published(spark: SparkSession, name: str, schema: StructType) -> DataFr
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV export, text untrimmed.
+    """Headered CSV export, text untrimmed; returns the folder written.
 
-    Written in parallel: one headered part file per task in one output folder,
-    which :func:`read_csv` reads back as one table.
+    Each export is a new version folder under ``path`` (nothing is deleted);
+    :func:`read_csv` on ``path`` reads the newest committed one.  Written in
+    parallel: one headered part file per task.
     """
+    location = _version_path(path, "csv")
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(location)
     )
-    return path
+    return location
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headered CSV export back with declared types."""
+    """Read the newest CSV export under ``path`` (or ``path`` itself) with declared types."""
+    location = latest_version(spark, path, "csv") or path
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(location)
     )
 
 
