@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rxatlas.operators.banding import exclude_outliers
 from rxatlas.operators.prepare import cohort
+from rxatlas.session import materialize
 
 FEATURES = ("imd19", "imd_quintile", "mean_no2", "mean_pm25")
 ROW_KEY = ("year", "month", "practice_code")
@@ -88,12 +89,14 @@ def boosted_pipeline(
 
 
 def fit_boosted(df: DataFrame, **params) -> PipelineModel:
-    """Fit :func:`boosted_pipeline` on ``df`` (which needs the features and ``label``)."""
-    train = df.select(*FEATURES, "label").persist()
-    try:
-        return boosted_pipeline(**params).fit(train)
-    finally:
-        train.unpersist()
+    """Fit :func:`boosted_pipeline` on ``df`` (which needs the features and ``label``).
+
+    The training rows are checkpointed first: boosting runs several jobs per
+    tree, and each would otherwise re-plan the input's lineage (with its
+    subqueries) instead of reading a flat copy.
+    """
+    train = materialize(df.select(*FEATURES, "label"))
+    return boosted_pipeline(**params).fit(train)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def cross_validate(df: DataFrame, k: int = 5, parallelism: int | None = None, **
     The k fits are independent Spark jobs and are submitted from k threads,
     as Spark ML's own cross-validator does, so they share the cluster.
     """
-    folded = contiguous_folds(df, k).persist()
+    folded = materialize(contiguous_folds(df, k))
 
     def one(fold: int) -> dict:
         train = folded.where(F.col("fold") != fold)
@@ -141,11 +144,8 @@ def cross_validate(df: DataFrame, k: int = 5, parallelism: int | None = None, **
         m = regression_metrics(predict(model, test)).first()
         return {"fold": fold, "n_test": int(m["n"]), "r2": m["r2"]}
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
-            return list(pool.map(one, range(1, k + 1)))
-    finally:
-        folded.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+        return list(pool.map(one, range(1, k + 1)))
 
 
 def train_and_evaluate(
@@ -157,38 +157,35 @@ def train_and_evaluate(
     folds; otherwise a seeded row-level holdout gives R squared and errors on
     the test rows.  Empty input is an error.
     """
-    rows = df.persist()
-    try:
-        n = rows.count()
-        if n == 0:
-            raise ValueError("feature table is empty: no antidepressant practice-months with rank and exposure")
-        pool = ThreadPoolExecutor(max_workers=1)
-        final_fit = pool.submit(fit_boosted, rows, seed=seed, **params)
-        if n < min_rows:
-            folds = cross_validate(rows, k, seed=seed, **params)
-            scores = [f["r2"] for f in folds if f["r2"] is not None]
-            report = {
-                "method": f"{k}-fold CV",
-                "n_rows": n,
-                "n_test": None,
-                "r2": sum(scores) / len(scores) if scores else None,
-                "mae_log": None,
-                "mae_raw": None,
-            }
-        else:
-            split = holdout_split(rows, ROW_KEY, test, seed)
-            model = fit_boosted(split.where(F.col("part") == "train"), seed=seed, **params)
-            m = regression_metrics(predict(model, split.where(F.col("part") == "test"))).first()
-            report = {
-                "method": "80/20 split",
-                "n_rows": n,
-                "n_test": int(m["n"]),
-                "r2": m["r2"],
-                "mae_log": m["mae_log"],
-                "mae_raw": m["mae_raw"],
-            }
-        final = final_fit.result()
-        pool.shutdown()
-    finally:
-        rows.unpersist()
+    rows = materialize(df)
+    n = rows.count()
+    if n == 0:
+        raise ValueError("feature table is empty: no antidepressant practice-months with rank and exposure")
+    pool = ThreadPoolExecutor(max_workers=1)
+    final_fit = pool.submit(fit_boosted, rows, seed=seed, **params)
+    if n < min_rows:
+        folds = cross_validate(rows, k, seed=seed, **params)
+        scores = [f["r2"] for f in folds if f["r2"] is not None]
+        report = {
+            "method": f"{k}-fold CV",
+            "n_rows": n,
+            "n_test": None,
+            "r2": sum(scores) / len(scores) if scores else None,
+            "mae_log": None,
+            "mae_raw": None,
+        }
+    else:
+        split = holdout_split(rows, ROW_KEY, test, seed)
+        model = fit_boosted(split.where(F.col("part") == "train"), seed=seed, **params)
+        m = regression_metrics(predict(model, split.where(F.col("part") == "test"))).first()
+        report = {
+            "method": "80/20 split",
+            "n_rows": n,
+            "n_test": int(m["n"]),
+            "r2": m["r2"],
+            "mae_log": m["mae_log"],
+            "mae_raw": m["mae_raw"],
+        }
+    final = final_fit.result()
+    pool.shutdown()
     return report, final
