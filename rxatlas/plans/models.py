@@ -1,7 +1,7 @@
 """Model jobs: fit, evaluate, save and attribute the prescribing model.
 
-A fitted ensemble is kept per input folder and parameters for the life of
-the session (and saved under the checkpoint root), so attribution and the
+A fitted ensemble is kept per application, input folder and parameters for
+the life of the session (and saved under the checkpoint root), so attribution and the
 save round trip reuse the fit instead of boosting again.
 """
 
@@ -54,7 +54,7 @@ def load_model(path: str) -> PipelineModel:
 def fitted_on_all_rows(spark: SparkSession, key: str, rows: DataFrame, **params) -> tuple[PipelineModel, str]:
     """The model fitted on every row of ``rows`` and the folder it is saved in."""
     params = {**MODEL_PARAMS, **params}
-    cache_key = (key, tuple(sorted(params.items())))
+    cache_key = (spark.sparkContext.applicationId, key, tuple(sorted(params.items())))
     if cache_key not in _FITTED:
         model = ml.fit_boosted(rows, **params)
         path = save_model(model, scratch_path(spark, "model"))

@@ -37,7 +37,7 @@ def normalise(rows) -> list[tuple]:
 
 def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-7) -> None:
     a, b = normalise(spark_rows), normalise(duck_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb)
         for x, y in zip(ra, rb):
