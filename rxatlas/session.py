@@ -23,6 +23,17 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# For streaming jobs whose state (groups x substances, no watermark because
+# late rows must never be dropped) outgrows executor memory: RocksDB keeps the
+# state off-heap and on local disk, with changelog checkpoints.
+LARGE_STATE_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "rxatlas", master: str | None = None, **conf: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
