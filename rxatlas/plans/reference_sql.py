@@ -171,9 +171,9 @@ below AS (
 )
 SELECT r.organisation_code, r.lsoa21cd, r.imd19,
        CAST(CASE WHEN r.imd19 IS NULL THEN 3 ELSE
-            1 + (b.b > (1 * (n.n - 1)) // 5)::INT + (b.b > (2 * (n.n - 1)) // 5)::INT
-              + (b.b > (3 * (n.n - 1)) // 5)::INT + (b.b > (4 * (n.n - 1)) // 5)::INT END AS INTEGER) AS imd_quintile
-FROM ranked r LEFT JOIN below b ON r.organisation_code = b.organisation_code, n
+            1 + (b.b > (1 * ((SELECT n FROM n) - 1)) // 5)::INT + (b.b > (2 * ((SELECT n FROM n) - 1)) // 5)::INT
+              + (b.b > (3 * ((SELECT n FROM n) - 1)) // 5)::INT + (b.b > (4 * ((SELECT n FROM n) - 1)) // 5)::INT END AS INTEGER) AS imd_quintile
+FROM ranked r LEFT JOIN below b ON r.organisation_code = b.organisation_code
 """
 
 LOCATE_AND_BAND_PRACTICES_SQL = BANDS_SQL
@@ -360,15 +360,16 @@ WITH g AS (
     SELECT practice_code, practice_name, avg(items_per_1000) AS rate, min(imd19) AS imd19, min(imd_quintile) AS imd_quintile
     FROM ({COHORT_SQL}) GROUP BY practice_code, practice_name HAVING avg(items_per_1000) IS NOT NULL
 ), s AS (SELECT avg(rate) AS mu, stddev_samp(rate) AS sd FROM g)
-SELECT practice_code, practice_name, rate AS antidep_rate_per_1000, (rate - mu) / sd AS z_score, imd19, imd_quintile
-FROM g, s WHERE sd > 0 AND (rate - mu) / sd > 2.0 ORDER BY z_score DESC
+SELECT practice_code, practice_name, rate AS antidep_rate_per_1000,
+       (rate - (SELECT mu FROM s)) / (SELECT sd FROM s) AS z_score, imd19, imd_quintile
+FROM g WHERE (SELECT sd FROM s) > 0 AND (rate - (SELECT mu FROM s)) / (SELECT sd FROM s) > 2.0 ORDER BY z_score DESC
 """
 
 EXCLUDE_OUTLIER_PRACTICES_SQL = f"""
 WITH c AS ({COHORT_SQL}),
 m AS (SELECT practice_code, avg(items_per_1000) AS rate FROM c GROUP BY practice_code),
 s AS (SELECT avg(rate) AS mu, stddev_samp(rate) AS sd FROM m),
-o AS (SELECT practice_code FROM m, s WHERE sd > 0 AND (rate - mu) / sd > 2.0)
+o AS (SELECT practice_code FROM m WHERE (SELECT sd FROM s) > 0 AND (rate - (SELECT mu FROM s)) / (SELECT sd FROM s) > 2.0)
 SELECT c.* FROM c WHERE c.practice_code NOT IN (SELECT practice_code FROM o)
 """
 
@@ -385,9 +386,9 @@ FROM area_boundaries b LEFT JOIN ({AREA_METRIC_SQL}) m ON b.lsoa21cd = m.lsoa21c
 
 MAP_CLASSES_SQL = f"""
 WITH m AS ({AREA_METRIC_SQL}), r AS (SELECT min(value) AS lo, max(value) AS hi FROM m)
-SELECT lsoa21cd, value, CAST(CASE WHEN value IS NULL THEN NULL WHEN hi = lo THEN 1
-       ELSE least(1 + floor((value - lo) / ((hi - lo) / 6.0)), 6) END AS INTEGER) AS map_class
-FROM m, r
+SELECT lsoa21cd, value, CAST(CASE WHEN value IS NULL THEN NULL WHEN (SELECT hi FROM r) = (SELECT lo FROM r) THEN 1
+       ELSE least(1 + floor((value - (SELECT lo FROM r)) / (((SELECT hi FROM r) - (SELECT lo FROM r)) / 6.0)), 6) END AS INTEGER) AS map_class
+FROM m
 """
 
 BAND_GRADIENT_SQL = f"""
@@ -455,9 +456,9 @@ ctx AS (SELECT CAST(median(imd19) AS DOUBLE) AS median_imd19, CAST(round_even(me
 worst AS (SELECT lsoa21cd FROM s WHERE imd19 IS NOT NULL ORDER BY imd19, lsoa21cd NULLS LAST LIMIT 1)
 SELECT r.year, r.month, r.practice_code, r.practice_name, r.postcode, r.icb_name, r.icb_code,
        r.drug_category, r.items, r.nic, r.actual_cost, r.unique_substances, r.est_list_size,
-       r.items_per_1000, (SELECT lsoa21cd FROM worst) AS lsoa21cd, ctx.median_imd19, ctx.q AS imd_quintile,
-       e.mean_no2, e.no2_synthetic, e.mean_pm25, e.pm25_synthetic
-FROM ({RATED_SQL}) r CROSS JOIN ctx
+       r.items_per_1000, (SELECT lsoa21cd FROM worst) AS lsoa21cd, (SELECT median_imd19 FROM ctx) AS median_imd19,
+       (SELECT q FROM ctx) AS imd_quintile, e.mean_no2, e.no2_synthetic, e.mean_pm25, e.pm25_synthetic
+FROM ({RATED_SQL}) r
 LEFT JOIN ({EXPOSURE_BY_MONTH_SQL}) e ON r.year = e.year AND r.month = e.month
 """
 
