@@ -12,6 +12,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def global_positions(df: DataFrame, order: list[Column], out: str = "_pos", partitions: int | None = None) -> DataFrame:
+    """Add 1-based positions in a total order without funnelling rows through one task.
+
+    Rows are range-partitioned on the order and checkpointed (so both uses
+    below see the same partitioning); each partition numbers its own rows and
+    adds the count of all earlier partitions, taken from a table with one row
+    per partition.
+    """
+    from rxatlas.session import materialize
+
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
+
+
+def equal_count_band(position: Column, total: Column, n: int) -> Column:
+    """Band of a 1-based position among ``total`` rows split into ``n`` equal-count
+    bands, the first ``total mod n`` bands one row larger (as SQL ``ntile``)."""
+    size = F.floor(total / F.lit(n))
+    extra = total - size * F.lit(n)
+    big = extra * (size + F.lit(1))
+    first = F.floor((position - F.lit(1)) / (size + F.lit(1))) + F.lit(1)
+    rest = extra + F.floor((position - big - F.lit(1)) / size) + F.lit(1)
+    return F.when(position <= big, first).otherwise(rest).cast("int")
+
+
 def ntile_bands(
     df: DataFrame,
     column: str = "imd19",
@@ -23,12 +57,14 @@ def ntile_bands(
     """Equal-count bands over a global order (NULL last), the first n mod bands one larger.
 
     Tied values may straddle bands; the tie breakers only make reruns
-    repeatable.  The window has no partition, so it runs in one task: use it on
-    area tables (one row per small area), never on facts.
+    repeatable.  Positions come from :func:`global_positions`, so no step
+    holds every row in one task.
     """
     key = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
     order = [key] + [F.col(c).asc_nulls_last() for c in tie_breakers if c in df.columns]
-    return df.withColumn(out, F.ntile(n).over(Window.orderBy(*order)))
+    positioned = global_positions(df, order)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return positioned.withColumn(out, equal_count_band(F.col("_pos"), total, n)).drop("_pos")
 
 
 def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxatlas.operators.banding import exclude_outliers
@@ -123,10 +123,14 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
 def contiguous_folds(df: DataFrame, k: int = 5, order: Sequence[str] = ROW_KEY) -> DataFrame:
     """Add ``fold`` 1..k: contiguous runs of the key order, larger folds first.
 
-    The order is global, so this window runs in one task; it is applied to
-    model rows (one per practice-month), never to facts.
+    Positions in the key order are computed range-partitioned (see
+    :func:`rxatlas.operators.banding.global_positions`), not in one task.
     """
-    return df.withColumn("fold", F.ntile(k).over(Window.orderBy(*order)))
+    from rxatlas.operators.banding import equal_count_band, global_positions
+
+    positioned = global_positions(df, [F.col(c).asc_nulls_first() for c in order])
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return positioned.withColumn("fold", equal_count_band(F.col("_pos"), total, k)).drop("_pos")
 
 
 def cross_validate(df: DataFrame, k: int = 5, parallelism: int | None = None, **params) -> list[dict]:

@@ -224,3 +224,9 @@ def test_match_report_counts(spark):
 def test_lookup_key_expression(spark):
     df = spark.createDataFrame([("\tab1 2cd \n",)], "p string")
     assert df.select(lookup_key(F.col("p"))).first()[0] == "AB1 2CD"
+
+
+def test_ntile_bands_fewer_rows_than_bands(spark):
+    df = spark.createDataFrame([(i, f"a{i}", f"b{i}") for i in range(1, 4)], "imd19 int, lsoa11cd string, lsoa21cd string")
+    got = {r.imd19: r.imd_quintile for r in banding.ntile_bands(df).collect()}
+    assert [got[v] for v in (3, 2, 1)] == [1, 2, 3]
