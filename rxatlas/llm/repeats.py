@@ -9,15 +9,17 @@ the smallest 25-byte hash.  The choice depends on the string alone, so equal
 strings choose the same start wherever they stand, and no repeat is missed.
 
 1. Chosen positions are ranked by their first 25 bytes; unique ones drop out.
-2. The rest are ranked by the whole stretch of strings that chose them.  All but
+   The rest are ranked by the whole stretch of strings that chose them.  All but
    the first of a rank are repeated; a stretch that shares its 25 bytes with
    other stretches stays open.
-3. Every string of an open stretch is ranked by two 50-byte ranks; all but the
-   first of a rank are repeated.
+2. The strings of open stretches choose again among ranks of 50 bytes.
+3. Every string that is still open is ranked by its two halves of 50 bytes; all
+   but the first of a rank are repeated.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -57,21 +59,26 @@ def _first_of(keys: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, several
 
 
-def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sampled positions of a block as (25-byte rank, stretch rank, first string, number of strings)."""
+def stretches(data: np.ndarray, starts: np.ndarray, length: int, wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Sampled positions of a block as (rank of ``length`` bytes, stretch rank, first string, number of strings).
+
+    Only strings that start where ``wanted`` is true count (everywhere, if it is None).
+    """
     empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return empty
     rolling = Rolling(data)
     low = np.uint64(2 * BLOCK - 1)
-    ranks = rolling.every(SHORTEST)
-    chosen = _smallest((ranks & ~low) | np.arange(len(ranks), dtype=np.uint64), LENGTH - SHORTEST + 1) & low
+    ranks = rolling.every(length)
+    chosen = _smallest((ranks & ~low) | np.arange(len(ranks), dtype=np.uint64), LENGTH - length + 1) & low
     # Strings that cross into the next text do not count.
     inside = np.zeros(len(data) + 1, np.int8)
     whole = np.diff(starts) >= LENGTH
     np.add.at(inside, starts[:-1][whole], 1)
     np.add.at(inside, starts[1:][whole] - LENGTH + 1, -1)
     inside = np.cumsum(inside[: len(chosen)], dtype=np.int8).astype(bool)
+    if wanted is not None:
+        inside &= wanted[: len(chosen)]
     change = np.ones(len(chosen) + 1, bool)
     change[1:-1] = (chosen[1:] != chosen[:-1]) | (inside[1:] != inside[:-1])
     # Texts that touch without a gap between their strings cannot occur: each text ends with LENGTH - 1 starts outside.
@@ -96,7 +103,21 @@ def _encoded(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray
 RANKED = "kind int, key long, stretch long, doc_id long, copy int, start long, strings int, shared boolean"
 
 
-def _ranked_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted(open_: pa.Array, index: np.ndarray, begin: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the strings of open stretches start in a block."""
+    count = np.zeros(int(starts[-1]) + 1, np.int32)
+    for i, b, s, e in zip(index.tolist(), begin.tolist(), starts[:-1].tolist(), starts[1:].tolist()):
+        own = open_[i].values
+        first = np.asarray(own.field("start")) - b
+        stop = np.minimum(first + np.asarray(own.field("strings")), e - s - LENGTH + 1)
+        first = np.maximum(first, 0)
+        some = first < stop
+        np.add.at(count, first[some] + s, 1)
+        np.add.at(count, stop[some] + s, -1)
+    return np.cumsum(count) > 0
+
+
+def _ranked_positions(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sampled positions of all texts; what a block settles by itself is settled here.
 
     A key sends one row for each block to the shuffle at most, so a passage that
@@ -105,7 +126,8 @@ def _ranked_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         texts, ids, copies = _encoded(batch)
         for data, index, begin, starts in blocks(texts, LENGTH - 1):
-            rank, stretch, first, strings = stretches(data, starts)
+            wanted = _wanted(batch["open"], index, begin, starts) if "open" in batch.schema.names else None
+            rank, stretch, first, strings = stretches(data, starts, length, wanted)
             segment = np.searchsorted(starts, first, side="right") - 1
             doc, copy = ids[index[segment]], copies[index[segment]]
             start = first - starts[segment] + begin[segment]
@@ -130,20 +152,10 @@ def _ranked_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     half = LENGTH // 2
     for batch in batches:
         texts, ids, copies = _encoded(batch)
-        open_, asked = batch["open"], np.zeros(0, bool)
         for data, index, begin, starts in blocks(texts, LENGTH - 1):
             if len(data) < LENGTH:
                 continue
-            asked = np.zeros(len(data) + 1, np.int32)
-            for i, b, s, e in zip(index.tolist(), begin.tolist(), starts[:-1].tolist(), starts[1:].tolist()):
-                own = open_[i].values
-                first = np.asarray(own.field("start")) - b
-                stop = np.minimum(first + np.asarray(own.field("strings")), e - s - LENGTH + 1)
-                first = np.maximum(first, 0)
-                some = first < stop
-                np.add.at(asked, first[some] + s, 1)
-                np.add.at(asked, stop[some] + s, -1)
-            at = np.flatnonzero(np.cumsum(asked))
+            at = np.flatnonzero(_wanted(batch["open"], index, begin, starts))
             ranks = Rolling(data).every(half)
             key = ranks[at] * np.uint64(0xD6E8FEB86659FD93) + ranks[at + half]
             segment = np.searchsorted(starts, at, side="right") - 1
@@ -168,6 +180,24 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return own, own.dropDuplicates(DOC)
 
 
+def _settled(texts: DataFrame, length: int) -> DataFrame:
+    """Stretches of ``texts`` that repeat an earlier one or stay open after ranks of ``length`` bytes."""
+    ranked = texts.mapInArrow(functools.partial(_ranked_positions, length), RANKED)
+    group = Window.partitionBy("kind", "key")
+    order = group.orderBy("stretch", *DOC, "start")
+    several = F.max("shared").over(group) | (F.min("stretch").over(group) != F.max("stretch").over(group))
+    again = F.coalesce(F.lag("stretch").over(order) == F.col("stretch"), F.lit(False))
+    kind = F.when(F.col("kind") != SAMPLED, F.col("kind")).when(F.col("again"), REPEATED).when(F.col("several"), OPEN)
+    rows = ranked.withColumn("again", again).withColumn("several", several).withColumn("kind", kind)
+    return stored(rows.where("kind is not null").select("kind", *DOC, "start", "strings"), "repeated-stretches")
+
+
+def _with_open(texts: DataFrame, settled: DataFrame) -> DataFrame:
+    """Texts that have open stretches, with these."""
+    stretch = F.collect_list(F.struct("start", "strings")).alias("open")
+    return texts.join(settled.where(F.col("kind") == OPEN).groupBy(*DOC).agg(stretch), DOC)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """All texts with the byte ranges that repeat earlier text.
 
@@ -178,24 +208,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     overlap, null where nothing repeats.
     """
     own, once = _numbered(docs)
-    ranked = once.select("doc_id", "copy", "text").mapInArrow(_ranked_positions, RANKED)
-    group = Window.partitionBy("kind", "key")
-    order = group.orderBy("stretch", *DOC, "start")
-    several = F.max("shared").over(group) | (F.min("stretch").over(group) != F.max("stretch").over(group))
-    settled = stored(
-        ranked.withColumn("again", F.coalesce(F.lag("stretch").over(order) == F.col("stretch"), F.lit(False)))
-        .withColumn("several", several)
-        .withColumn("kind", F.when(F.col("kind") != SAMPLED, F.col("kind")).when(F.col("again"), REPEATED).when(F.col("several"), OPEN))
-        .where("kind is not null")
-        .select("kind", *DOC, "start", "strings"),
-        "repeated-stretches",
-    )
-    open_ = settled.where(F.col("kind") == OPEN).groupBy(*DOC).agg(F.collect_list(F.struct("start", "strings")).alias("open"))
-    strings = once.join(open_, DOC).select("doc_id", "copy", "text", "open").mapInArrow(_ranked_strings, STRINGS)
+    once = once.select("doc_id", "copy", "text")
+    first = _settled(once, SHORTEST)
+    second = _settled(_with_open(once, first), 2 * SHORTEST)
+    strings = _with_open(once, second).mapInArrow(_ranked_strings, STRINGS)
     earlier = F.row_number().over(Window.partitionBy("repeated", "key").orderBy(*DOC, "start")) > 1
     single = strings.withColumn("earlier", earlier).where("repeated or earlier").select(*DOC, "start", F.lit(1).alias("strings"))
     spans = (
-        settled.where(F.col("kind") == REPEATED)
+        first.union(second)
+        .where(F.col("kind") == REPEATED)
         .select(*DOC, "start", "strings")
         .union(single)
         .groupBy(*DOC)
