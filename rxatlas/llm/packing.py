@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from rxatlas.llm.common import stored
 
 SEPARATOR = 0
-KNOWN_WORDS = 400_000
-MARK = "<|startoftext|>"
+KNOWN_WORDS = 600_000
+STOPS = (".", ",")
 
 
 class WordTokens:
     """Token ids of texts through a word-level memory.
 
     The tokenizer never joins characters across a space or line break, so a
-    text's ids are those of its blank-separated parts in order.  Parts recur,
+    text's ids are those of its blank-separated words in order.  Words recur,
     and each is tokenised once while it is remembered.
     """
 
@@ -37,37 +37,38 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.mark = self.tokenizer.token_to_id(MARK)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
     def _learn(self, words: list[str]) -> None:
-        if self.mark is not None:
-            plain = [w for w in words if MARK not in w]
-            for at in range(0, len(plain), 2000):  # many at once, with a mark between two
-                some = plain[at : at + 2000]
-                ids = self._encode(MARK.join(some))
-                ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-                raw, start = ids.tobytes(), 0
-                for word, end in zip(some, ends, strict=True):
-                    self.known[word] = raw[4 * start : 4 * end]
-                    start = end + 1
-            words = [w for w in words if MARK in w]
-        for word in words:
-            self.known[word] = self._encode(word).tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
+        """Tokenise many words at once; the ids' places in the joined text tell whose they are."""
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+            places = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            cuts = (4 * np.searchsorted(places, starts)).tolist()
+            raw = np.array(found.ids, "<u4").tobytes()
+            self.known.update((w, raw[i:j]) for w, i, j in zip(some, cuts, cuts[1:]))
+
+    def _remember(self, words: set[str]) -> None:
+        """Learn new words; plain ones share the ids of their lower-case stem and of the stop after it."""
+        plain = [(w, w[:-1].lower(), w[-1]) for w in words if w.isascii() and w[-1:] in STOPS and w[:-1].isalpha()]
+        plain += [(w, w.lower(), "") for w in words if w.isascii() and w.isalpha() and not w.islower()]
+        stems = {stem for _, stem, _ in plain}.difference(self.known)
+        self._learn(list(stems.union(words.difference(w for w, _, _ in plain), ["", *STOPS])))
+        self.known.update((w, self.known[stem] + self.known[stop]) for w, stem, stop in plain)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        seen = set().union(*words)
+        new = seen.difference(self.known)
         if new:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+                new = seen
+            self._remember(new)
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 @functools.lru_cache(maxsize=1)
@@ -93,8 +94,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
             for at in range(0, len(batch), 500):
                 rows = []
                 part = batch.slice(at, 500)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids = encode(text.as_py() or "") + end
+                texts = [text or "" for text in part["text"].to_pylist()]
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts)):
+                    ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         row = (doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own))
