@@ -19,7 +19,7 @@ from rxatlas.llm.common import WORD, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4000
 
 
 def _words() -> Column:
