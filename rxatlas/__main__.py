@@ -64,10 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.step == "ingest-extracts":
         if args.extract_dir:
             from rxatlas.functions.codes import sanitize_name
-            from rxatlas.sources.extracts import read_extracts
+            from rxatlas.sources.extracts import read_extract_columns
 
             def reader(name, _loc):
-                return read_extracts(spark, f"{args.extract_dir}/{sanitize_name(name)}.csv")
+                return read_extract_columns(spark, f"{args.extract_dir}/{sanitize_name(name)}.csv")
         else:
             raw = t.prescriptions
 

@@ -70,7 +70,8 @@ def monthly_rollup(fact: DataFrame) -> DataFrame:
         F.sum("nic").alias("nic"),
         F.sum("actual_cost").alias("actual_cost"),
     )
-    return partial.groupBy(*ATLAS_KEY).agg(
+    # Dealt by the rollup's key once, both levels of the distinct count need no further shuffle.
+    return partial.repartition(*ATLAS_KEY).groupBy(*ATLAS_KEY).agg(
         *[F.max(c).alias(c) for c in ROLLUP_LABELS],
         F.sum("items").cast("bigint").alias("items"),
         F.sum("nic").alias("nic"),
@@ -79,17 +80,17 @@ def monthly_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rollup_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rollup whose distinct-substance count is a HyperLogLog++ estimate.
+def monthly_rollup_approx(fact: DataFrame, bits: int = 12) -> DataFrame:
+    """Rollup whose distinct-substance count is a HyperLogLog estimate.
 
-    Exact items sums; ``approx_count_distinct`` keeps a fixed-size sketch per
-    group instead of a set of codes, so it needs no second shuffle.  A
-    relative error of 0.01 (16,384 registers, about 13 KB per group) is what
-    keeps small counts within 5%; coarser sketches miss by whole units.
+    Exact items sums; the sketch lists few values as they are and grows to
+    2^``bits`` registers at most, so small groups shuffle little and count
+    almost exactly.
     """
+    sketch = F.hll_sketch_agg("bnf_chemical_substance_code", bits)
     return fact.groupBy(*ATLAS_KEY).agg(
         F.sum("items").cast("bigint").alias("items"),
-        F.approx_count_distinct("bnf_chemical_substance_code", rsd).alias("unique_substances_approx"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("unique_substances_approx"),
     )
 
 

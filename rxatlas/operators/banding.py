@@ -84,9 +84,9 @@ def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> Da
         band = band + F.when(F.col("_below") > F.element_at(thresholds, k), 1).otherwise(0)
     table = counts.select(column, below.alias("_below"))
     if check_edges:
-        probs = [i / q for i in range(q + 1)]
+        probs = [i / q for i in range(1, q)]
         edges = F.percentile(F.col(column), F.array(*[F.lit(p) for p in probs]))
-        duplicate = values.agg(F.size(F.array_distinct(edges)) < F.lit(q + 1)).scalar()
+        duplicate = values.agg(F.size(F.array_distinct(edges)) < F.lit(q - 1)).scalar()
         band = F.when(
             F.coalesce(duplicate, F.lit(False)),
             F.raise_error(F.lit(f"quantile bands: bin edges of {column} are not unique")),
@@ -105,7 +105,7 @@ def quantile_bands(
     """Bands by value with interpolated edges, right-closed; 1 = lowest values.
 
     Equal values share a band, rows with a NULL value get ``default`` and
-    equal edges fail the job (like pandas ``qcut``).
+    equal edges between bands fail the job.
     """
     values = df.select(column).where(F.col(column).isNotNull())
     table = _band_table(values, column, q, check_edges)

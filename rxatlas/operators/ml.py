@@ -62,7 +62,7 @@ def boosted_pipeline(
     depth: int = 3,
     rate: float = 0.05,
     seed: int = 42,
-    max_bins: int = 64,
+    max_bins: int = 256,
 ) -> Pipeline:
     """Feature assembly plus squared-error gradient-boosted trees.
 
@@ -93,9 +93,12 @@ def fit_boosted(df: DataFrame, **params) -> PipelineModel:
 
     The training rows are checkpointed first: boosting runs several jobs per
     tree, and each would otherwise re-plan the input's lineage (with its
-    subqueries) instead of reading a flat copy.
+    subqueries) instead of reading a flat copy.  They are sorted, because Spark
+    samples large inputs for split candidates by their order: equal rows give
+    the same model however they were partitioned.
     """
-    train = materialize(df.select(*FEATURES, "label"))
+    columns = [c for c in (*ROW_KEY, *FEATURES, "label") if c in df.columns]
+    train = materialize(df.select(*columns).orderBy(*columns))
     return boosted_pipeline(**params).fit(train)
 
 

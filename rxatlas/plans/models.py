@@ -1,8 +1,7 @@
 """Model jobs: fit, evaluate, save and attribute the prescribing model.
 
-A fitted ensemble is kept per application, input folder and parameters for
-the life of the session (and saved under the checkpoint root), so attribution and the
-save round trip reuse the fit instead of boosting again.
+Every job fits the rows it is given; what needs a fitted model takes it as an
+argument, so a model never outlives the data it was made from.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from rxatlas.sources.files import child_directories, path_exists
 
 MODEL_PARAMS = {"trees": 200, "depth": 3, "rate": 0.05, "seed": 42}
 
-_FITTED: dict[tuple, tuple[PipelineModel, str]] = {}
-
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Persist the fitted pipeline as the new current model at ``path``.
@@ -51,15 +48,10 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(current_model_path(path))
 
 
-def fitted_on_all_rows(spark: SparkSession, key: str, rows: DataFrame, **params) -> tuple[PipelineModel, str]:
+def fitted_on_all_rows(spark: SparkSession, rows: DataFrame, **params) -> tuple[PipelineModel, str]:
     """The model fitted on every row of ``rows`` and the folder it is saved in."""
-    params = {**MODEL_PARAMS, **params}
-    cache_key = (spark.sparkContext.applicationId, key, tuple(sorted(params.items())))
-    if cache_key not in _FITTED:
-        model = ml.fit_boosted(rows, **params)
-        path = save_model(model, scratch_path(spark, "model"))
-        _FITTED[cache_key] = (model, path)
-    return _FITTED[cache_key]
+    model = ml.fit_boosted(rows, **{**MODEL_PARAMS, **params})
+    return model, save_model(model, scratch_path(spark, "model"))
 
 
 def attributions(spark: SparkSession, model: PipelineModel, path: str, rows: DataFrame) -> DataFrame:

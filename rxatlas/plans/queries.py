@@ -396,7 +396,7 @@ def _model(spark: SparkSession, data_dir: str):
     from rxatlas.plans import models
 
     rows = _features(Inputs(spark, data_dir))
-    return models.fitted_on_all_rows(spark, data_dir, rows), rows
+    return models.fitted_on_all_rows(spark, rows), rows
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,20 @@ from rxatlas.schemas import PRESCRIPTION_SCHEMA, conform
 from rxatlas.sources.extracts import UNIT_COLUMN
 
 
-def extract_rows(spark: SparkSession, source_dir: str, schema: StructType = PRESCRIPTION_SCHEMA, files_per_batch: int = 1) -> DataFrame:
-    """Prescribing rows of Parquet extract files as they arrive in ``source_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("basePath", source_dir)
-        .parquet(source_dir)
-    )
+def extract_rows(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType = PRESCRIPTION_SCHEMA,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Prescribing rows of Parquet extract files as they arrive in ``source_dir``.
+
+    A micro-batch takes all files that are there, or ``files_per_batch`` at most.
+    """
+    reader = spark.readStream.schema(schema).option("basePath", source_dir)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def land_region_rows(
@@ -30,6 +36,7 @@ def land_region_rows(
     checkpoint_dir: str,
     keywords: Sequence[str],
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ):
     """Append the region's rows to a landed table partitioned by extract.
 
@@ -37,7 +44,7 @@ def land_region_rows(
     the source offsets in the checkpoint, so every source row lands exactly
     once even across restarts.  Returns the started query.
     """
-    rows = filter_any_column(conform(extract_rows(spark, source_dir), PRESCRIPTION_SCHEMA), keywords)
+    rows = filter_any_column(conform(extract_rows(spark, source_dir, files_per_batch=files_per_batch), PRESCRIPTION_SCHEMA), keywords)
     unit = F.regexp_replace(F.col("extract_name"), r"\W", "_")
     writer = (
         rows.withColumn(UNIT_COLUMN, unit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,27 @@ def test_read_extracts_by_name_and_bad_bytes(spark):
     assert row.practice_name == "caf�" and row.address_1 is None
 
 
+def test_extracts_with_different_headers(spark):
+    folder = _local(scratch_path(spark, "test headers"))
+    os.makedirs(folder)
+    # made-up extracts: other column orders, and a region column under another name
+    with open(os.path.join(folder, "EX_1.csv"), "w") as fh:
+        fh.write("practice_code,items,icb_code\nA81001,3,Q9M\nA81002,4,X\n")
+    with open(os.path.join(folder, "EX_2.csv"), "w") as fh:
+        fh.write("COMMISSIONER_NAME,ITEMS,PRACTICE_CODE\nNHS MERCIA,5,B82001\nOTHER, 6 ,B82002\n")
+    rows = extracts.read_extracts(spark, folder).select("practice_code", "items", "icb_code").collect()
+    assert {tuple(r) for r in rows} == {("A81001", 3, "Q9M"), ("A81002", 4, "X"), ("B82001", 5, None), ("B82002", 6, None)}
+    catalogue = spark.createDataFrame(
+        [(str(i), f"EX_{i}", "CSV", f"f{i}", None, datetime(2025, i, 1), 1) for i in (1, 2)],
+        "resource_id string, name string, format string, url string, download_url string, created timestamp, size_bytes long",
+    )
+    root = scratch_path(spark, "test-header-landing")
+    extracts.ingest_extracts(
+        spark, catalogue, lambda name, _: extracts.read_extract_columns(spark, f"{folder}/{name}.csv"), root, ["mercia", "q9m"]
+    )
+    assert {(r.practice_code, r["items"]) for r in extracts.read_landed(spark, root).collect()} == {("A81001", 3), ("B82001", 5)}
+
+
 def test_feature_records_empty_is_error(spark):
     folder = _local(scratch_path(spark, "test-json"))
     os.makedirs(folder)
