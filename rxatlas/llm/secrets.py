@@ -45,16 +45,23 @@ def _parts(text: str) -> dict[str, list[tuple[int, int]]]:
     found["access"] = [m.span() for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found["hex"] = [m.span() for m in HEX.finditer(text)]
     if found["access"] or found["login"]:
-        strong = np.array(sorted(s for k in STRONG for s in found[k]), np.int64).reshape(-1, 2)
+        strong = _parts_of(found, STRONG)
         keys = [m.span() for m in KEY.finditer(text)]
         found["key"] = [s for s in keys if not _near(s, strong, 0)]
     return found
 
 
-def _near(span: tuple[int, int], spans: np.ndarray, reach: int) -> bool:
-    """Whether one of ``spans`` (sorted by start) comes within ``reach`` characters of ``span``."""
-    last = np.searchsorted(spans[:, 0], span[1] + reach)
-    return bool(last) and int(spans[:last, 1].max()) > span[0] - reach
+def _parts_of(found: dict[str, list[tuple[int, int]]], kinds: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all spans of ``kinds``, ascending, and the furthest end up to each."""
+    spans = np.array(sorted(s for k in kinds for s in found[k]), np.int64).reshape(-1, 2)
+    return spans[:, 0], np.maximum.accumulate(spans[:, 1])
+
+
+def _near(span: tuple[int, int], parts: tuple[np.ndarray, np.ndarray], reach: int) -> bool:
+    """Whether one of ``parts`` comes within ``reach`` characters of ``span``."""
+    starts, ends = parts
+    last = np.searchsorted(starts, span[1] + reach)
+    return bool(last) and int(ends[last - 1]) > span[0] - reach
 
 
 def find_secrets(text: str | None, reach: int = REACH) -> list[tuple[str, int, int]]:
@@ -65,7 +72,7 @@ def find_secrets(text: str | None, reach: int = REACH) -> list[tuple[str, int, i
     spans = [(k, *s) for k in STRONG for s in found[k]]
     for kind, needs in NEEDS.items():
         if found[kind]:
-            others = [np.array(sorted(s for k in need for s in found[k]), np.int64).reshape(-1, 2) for need in needs]
+            others = [_parts_of(found, need) for need in needs]
             spans += [(kind, *s) for s in found[kind] if all(_near(s, o, reach) for o in others)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
