@@ -28,6 +28,7 @@ FREQUENT = 4  # a shingle that as many documents of one batch have is frequent
 FILTER_BITS = 1 << 25
 PAIRED = 400  # larger sets index frequent shingles alone, as their pairs would be too many
 BLOCK_DOCS = 4000
+SLICE_ROWS = 1000
 KEY = ["doc_id", "digest"]
 NO_ID = 2**63 - 1
 
@@ -36,6 +37,11 @@ def _place(shingles: np.ndarray) -> np.ndarray:
     return (mixed(shingles) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts, so that few texts and index keys are in memory at once."""
+    return (batch.slice(at, SLICE_ROWS) for at in range(0, len(batch), SLICE_ROWS))
+
+
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """A filter of ``FILTER_BITS`` bits that has every frequent shingle.
 
@@ -45,9 +51,11 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
     def seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].to_pylist()))
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.record_batch([pa.array(np.unique(_place(found[n >= FREQUENT])) + 1)], names=["place"])
+            found = np.concatenate([s for part in _slices(batch) for s in shingle_sets(part["text"].to_pylist())])
+            found.sort()
+            again = found[FREQUENT - 1 :]
+            again = np.unique(again[again == found[: len(again)]])
+            yield pa.record_batch([pa.array(np.unique(_place(again)) + 1)], names=["place"])
 
     places = texts.select("text").mapInArrow(seen, "place long")
     parts = places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
@@ -93,7 +101,7 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).astype(bool)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             rare, common, nodes, sizes = [], [], [], []
             for s in shingle_sets(batch["text"].to_pylist()):
                 r, c = index_keys(s, known[_place(s)])

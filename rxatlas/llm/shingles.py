@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from rxatlas.llm.buffers import BLOCK, Rolling, mixed
+from rxatlas.llm.buffers import Rolling, mixed
 
 WORDS = 4
+BLOCK = 1 << 19  # bytes of short texts that are hashed together
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
