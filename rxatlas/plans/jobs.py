@@ -70,11 +70,15 @@ def build_area_deprivation(
     out_root: str,
     districts: Sequence[str] | None = None,
 ) -> dict:
-    """Write ``imd_lsoa`` and the chosen districts' boundaries; report coverage."""
+    """Write ``imd_lsoa`` and the chosen districts' boundaries; report coverage.
+
+    The 2011 codes without a 2021 code are listed in ``unmatched_areas``.
+    """
     imd = conform(plan.area_deprivation(deprivation, crosswalk, districts), AREA_DEPRIVATION_SCHEMA)
     imd = replace_table(spark, imd, "imd_lsoa", out_root)
     coverage = aggregate.match_report(imd, ["lsoa21cd"]).first().asDict()
     missing = linkage.unmatched_keys(imd.select("lsoa11cd").distinct(), crosswalk, "lsoa11cd")
+    missing = replace_table(spark, missing, "unmatched_areas", out_root)
     chosen = boundaries
     if districts is not None:
         chosen = linkage.restrict_boundaries(boundaries, districts_lookup, districts)
@@ -97,7 +101,10 @@ def build_practice_register(spark: SparkSession, out_root: str, csv_path: str) -
 
 
 def locate_and_band(spark: SparkSession, postcodes: DataFrame, out_root: str) -> dict:
-    """Write the practice band table; report located, ranked and defaulted practices."""
+    """Write the practice band table; report located, ranked and defaulted practices.
+
+    Practices without an area are listed in ``unlocated_practices``.
+    """
     register = _require(spark, "gp_practices")
     imd = _require(spark, "imd_lsoa")
     bands = conform(plan.practice_bands(register, postcodes, imd), PRACTICE_BANDS_SCHEMA)
@@ -108,7 +115,9 @@ def locate_and_band(spark: SparkSession, postcodes: DataFrame, out_root: str) ->
         F.count("imd19").alias("ranked"),
     ).first().asDict()
     summary["defaulted"] = summary["practices"] - summary["ranked"]
-    summary["unlocated_keys"] = linkage.unlocated(register, postcodes).count()
+    nowhere = bands.where("lsoa21cd is null").select("organisation_code").join(register, "organisation_code")
+    nowhere = replace_table(spark, nowhere.select("organisation_code", "postcode"), "unlocated_practices", out_root)
+    summary["unlocated_keys"] = nowhere.count()
     summary["per_band"] = {r["imd_quintile"]: r["practices"] for r in aggregate.band_distribution(bands).collect()}
     return summary
 

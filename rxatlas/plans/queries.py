@@ -307,8 +307,8 @@ def band_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def practice_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One practice's mean rate per month and category."""
-    return aggregate.entity_trend(_atlas(Inputs(spark, data_dir)), TREND_PRACTICE)
+    """One practice's mean rate per month and category; only its own rows are aggregated."""
+    return aggregate.entity_trend(plan.rated_rollup(Inputs(spark, data_dir).prescriptions), TREND_PRACTICE)
 
 
 # --- statistics --------------------------------------------------------------------
