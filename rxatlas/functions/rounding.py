@@ -21,6 +21,16 @@ def round_half_away(value: Column, places: int = 0) -> Column:
     return F.round(value.cast("double") * F.lit(scale), 0) / F.lit(scale)
 
 
+def rounded_mean(value: Column, places: int) -> Column:
+    """Mean of ``value`` rounded to 1 or 2 ``places``, half away from zero.
+
+    For values of at most two decimals, such as rates.  Hundredths are whole
+    numbers, so their sum is exact and a mean of 8.185 gives 8.19 in any row order.
+    """
+    hundredths = F.avg(F.rint(value.cast("double") * F.lit(100.0)))
+    return F.round(hundredths / F.lit(float(10 ** (2 - places))), 0) / F.lit(float(10**places))
+
+
 def round_half_even(value: Column, places: int = 0) -> Column:
     """Round ``value`` to ``places`` decimals, ties to the even neighbour."""
     if places == 0:

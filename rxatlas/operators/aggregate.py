@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.functions.rounding import round_half_away
+from rxatlas.functions.rounding import round_half_away, rounded_mean
 from rxatlas.operators.prepare import cohort
 from rxatlas.schemas import ATLAS_KEY
 
@@ -196,7 +196,7 @@ def band_profile(atlas: DataFrame, category: str = "antidepressants") -> DataFra
     rate = F.col("items_per_1000")
     return rows.groupBy("imd_quintile").agg(
         F.count_distinct("practice_code").alias("practices"),
-        round_half_away(F.avg(rate), 1).alias("avg_rate"),
+        rounded_mean(rate, 1).alias("avg_rate"),
         round_half_away(F.min(rate), 1).alias("min_rate"),
         round_half_away(F.max(rate), 1).alias("max_rate"),
     )
@@ -207,7 +207,7 @@ def band_category_means(atlas: DataFrame) -> DataFrame:
     return (
         cohort(atlas, None)
         .groupBy("imd_quintile", "drug_category")
-        .agg(round_half_away(F.avg("items_per_1000"), 2).alias("avg_rate"))
+        .agg(rounded_mean(F.col("items_per_1000"), 2).alias("avg_rate"))
     )
 
 
@@ -262,7 +262,7 @@ def table_inventory(tables: Sequence[tuple[str, DataFrame]], flag: str = "is_syn
 
 
 def area_metric(atlas: DataFrame, category: str = "antidepressants", metric: str = "items_per_1000") -> DataFrame:
-    """Mean of ``metric`` per 2021 area for one category, to 2 places.
+    """Mean of ``metric`` (at most two decimals) per 2021 area for one category, to 2 places.
 
     Defaulted practices count; areas whose values are all NULL drop out.
     """
@@ -270,7 +270,7 @@ def area_metric(atlas: DataFrame, category: str = "antidepressants", metric: str
         cohort(atlas, category, real_only=False)
         .where(F.col("lsoa21cd").isNotNull())
         .groupBy("lsoa21cd")
-        .agg(round_half_away(F.avg(metric), 2).alias("value"))
+        .agg(rounded_mean(F.col(metric), 2).alias("value"))
         .where(F.col("value").isNotNull())
     )
 
@@ -299,7 +299,7 @@ def monthly_band_trend(cohort_rows: DataFrame) -> DataFrame:
     """Per year, month and band: practices and mean rate to 2 places."""
     return cohort_rows.groupBy("year", "month", "imd_quintile").agg(
         F.count_distinct("practice_code").alias("practices"),
-        round_half_away(F.avg("items_per_1000"), 2).alias("avg_rate"),
+        rounded_mean(F.col("items_per_1000"), 2).alias("avg_rate"),
     )
 
 
@@ -314,7 +314,7 @@ def district_profile(atlas: DataFrame, districts: DataFrame, category: str = "an
     return rows.groupBy("ltla22cd", "ltla22nm").agg(
         F.count_distinct("practice_code").alias("practices"),
         F.count_distinct(F.when(F.col("imd19").isNotNull(), F.col("practice_code"))).alias("ranked_practices"),
-        round_half_away(F.avg("items_per_1000"), 2).alias("avg_rate"),
+        rounded_mean(F.col("items_per_1000"), 2).alias("avg_rate"),
     )
 
 

@@ -4,7 +4,8 @@ Each constant reads the input tables registered as views under their own
 names.  The statements are written independently of the Spark plans and are
 used by the tests to check them; shared steps (the fact, the practice bands,
 the air-quality means, the atlas) are composed as common table expressions.
-Rounding is half away from zero on the double value, as in the library.
+Rounding is half away from zero on the double value, as in the library; means of
+rates are taken over whole hundredths, whose sums are exact.
 """
 
 from __future__ import annotations
@@ -312,7 +313,7 @@ FROM ({ATLAS_SQL})
 
 BAND_PROFILE_SQL = f"""
 SELECT imd_quintile, count(DISTINCT practice_code) AS practices,
-       round(avg(items_per_1000), 1) AS avg_rate, round(min(items_per_1000), 1) AS min_rate,
+       round(avg(round(items_per_1000 * 100)) / 10) / 10 AS avg_rate, round(min(items_per_1000), 1) AS min_rate,
        round(max(items_per_1000), 1) AS max_rate
 FROM ({ATLAS_SQL}) WHERE drug_category = 'antidepressants' GROUP BY imd_quintile
 """
@@ -321,7 +322,7 @@ COHORT_SQL = f"SELECT * FROM ({ATLAS_SQL}) WHERE imd19 IS NOT NULL AND drug_cate
 ANALYSIS_COHORT_SQL = COHORT_SQL
 
 ANALYSE_ATLAS_SQL = f"""
-SELECT imd_quintile, drug_category, round(avg(items_per_1000), 2) AS avg_rate
+SELECT imd_quintile, drug_category, round(avg(round(items_per_1000 * 100))) / 100 AS avg_rate
 FROM ({ATLAS_SQL}) WHERE imd19 IS NOT NULL GROUP BY imd_quintile, drug_category
 """
 
@@ -331,7 +332,7 @@ FROM ({COHORT_SQL}) GROUP BY practice_code HAVING avg(items_per_1000) IS NOT NUL
 """
 
 MONTHLY_BAND_TREND_SQL = f"""
-SELECT year, month, imd_quintile, count(DISTINCT practice_code) AS practices, round(avg(items_per_1000), 2) AS avg_rate
+SELECT year, month, imd_quintile, count(DISTINCT practice_code) AS practices, round(avg(round(items_per_1000 * 100))) / 100 AS avg_rate
 FROM ({COHORT_SQL}) GROUP BY year, month, imd_quintile
 """
 
@@ -341,17 +342,17 @@ FROM ({COHORT_SQL})
 """
 
 DISPARITY_RATIO_SQL = f"""
-SELECT round(q1, 1) AS q1_mean, round(q5, 1) AS q5_mean,
+SELECT round(q1 / 10) / 10 AS q1_mean, round(q5 / 10) / 10 AS q5_mean,
        round(CASE WHEN q5 = 0 THEN NULL ELSE q1 / q5 END, 2) AS ad_ratio
-FROM (SELECT avg(CASE WHEN imd_quintile = 1 THEN items_per_1000 END) AS q1,
-             avg(CASE WHEN imd_quintile = 5 THEN items_per_1000 END) AS q5 FROM ({COHORT_SQL}))
+FROM (SELECT avg(CASE WHEN imd_quintile = 1 THEN round(items_per_1000 * 100) END) AS q1,
+             avg(CASE WHEN imd_quintile = 5 THEN round(items_per_1000 * 100) END) AS q5 FROM ({COHORT_SQL}))
 """
 
 CATEGORY_DISPARITY_RATIOS_SQL = f"""
-SELECT drug_category, round(lo, 1) AS low_mean, round(hi, 1) AS high_mean,
+SELECT drug_category, round(lo / 10) / 10 AS low_mean, round(hi / 10) / 10 AS high_mean,
        round(CASE WHEN hi = 0 THEN NULL ELSE lo / hi END, 2) AS ratio
-FROM (SELECT drug_category, avg(CASE WHEN imd_quintile = 1 THEN items_per_1000 END) AS lo,
-             avg(CASE WHEN imd_quintile = 5 THEN items_per_1000 END) AS hi
+FROM (SELECT drug_category, avg(CASE WHEN imd_quintile = 1 THEN round(items_per_1000 * 100) END) AS lo,
+             avg(CASE WHEN imd_quintile = 5 THEN round(items_per_1000 * 100) END) AS hi
       FROM ({ATLAS_SQL}) WHERE imd19 IS NOT NULL GROUP BY drug_category)
 """
 
@@ -374,7 +375,7 @@ SELECT c.* FROM c WHERE c.practice_code NOT IN (SELECT practice_code FROM o)
 """
 
 AREA_METRIC_SQL = f"""
-SELECT lsoa21cd, round(avg(items_per_1000), 2) AS value FROM ({ATLAS_SQL})
+SELECT lsoa21cd, round(avg(round(items_per_1000 * 100))) / 100 AS value FROM ({ATLAS_SQL})
 WHERE drug_category = 'antidepressants' AND lsoa21cd IS NOT NULL
 GROUP BY lsoa21cd HAVING avg(items_per_1000) IS NOT NULL
 """
@@ -484,7 +485,7 @@ QUERIES_WITH_SQL = QUERIES_WITH_SQL | {"build_proxy_atlas", "spearman_correlatio
 DISTRICT_PROFILE_SQL = f"""
 SELECT d.ltla22cd, d.ltla22nm, count(DISTINCT a.practice_code) AS practices,
        count(DISTINCT CASE WHEN a.imd19 IS NOT NULL THEN a.practice_code END) AS ranked_practices,
-       round(avg(a.items_per_1000), 2) AS avg_rate
+       round(avg(round(a.items_per_1000 * 100))) / 100 AS avg_rate
 FROM ({ATLAS_SQL}) a JOIN district_lookup d ON a.lsoa21cd = d.lsoa21cd
 WHERE a.drug_category = 'antidepressants' GROUP BY d.ltla22cd, d.ltla22nm
 """

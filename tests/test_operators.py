@@ -230,3 +230,11 @@ def test_ntile_bands_fewer_rows_than_bands(spark):
     df = spark.createDataFrame([(i, f"a{i}", f"b{i}") for i in range(1, 4)], "imd19 int, lsoa11cd string, lsoa21cd string")
     got = {r.imd19: r.imd_quintile for r in banding.ntile_bands(df).collect()}
     assert [got[v] for v in (3, 2, 1)] == [1, 2, 3]
+
+
+def test_band_trend_rounds_an_exact_tie_away_from_zero(spark):
+    rates = [("a", 8.18), ("b", 8.19), ("c", 8.18), ("d", 8.19), ("e", None)]  # mean 8.185
+    rows = spark.createDataFrame([(2025, 5, 4, p, r) for p, r in rates],
+                                 "year int, month int, imd_quintile int, practice_code string, items_per_1000 double")
+    for ordered in (rows, rows.orderBy(F.desc("items_per_1000"))):
+        assert [tuple(r) for r in aggregate.monthly_band_trend(ordered).collect()] == [(2025, 5, 4, 5, 8.19)]
