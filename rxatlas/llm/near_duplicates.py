@@ -234,9 +234,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     ordered = rare.select("key", "node", "n", F.col("place").cast("long")).repartition("key").sortWithinPartitions("key")
     pairs = stored(ordered.mapInArrow(_candidates, "a long, b long").distinct(), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(index.where(F.size("common") > 0).select("node")).distinct()
-    needed = stored(
-        texts.join(classes.join(wanted, "node"), KEY).select("node", "text").dropDuplicates(["node"]), "candidate-texts"
-    )
+    # A key belongs to one node, and the join has already dealt the texts by key.
+    needed = stored(texts.join(classes.join(wanted, "node"), KEY).dropDuplicates(KEY).select("node", "text"), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
