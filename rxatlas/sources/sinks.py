@@ -17,15 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxatlas.schemas import conform
-from rxatlas.sources.files import path_exists
+from rxatlas.sources.files import child_directories, path_exists
 
 
 def _version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
+def _same_layout(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether table ``name`` and the files at ``location`` have equal columns and no partitions."""
+    parted = any(c.isPartition for c in spark.catalog.listColumns(name)) or any("=" in d for d in child_directories(spark, location))
+    return not parted and spark.table(name).schema.simpleString() == spark.read.parquet(location).schema.simpleString()
+
+
 def _point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let catalog table ``name`` read the files at ``location``.
+
+    A table without partitions whose columns stay the same moves in one catalog
+    change, so it exists at every moment.  Otherwise its entry is made anew, and
+    after a crash in between :func:`register_latest` restores it.
+    """
     if spark.catalog.tableExists(name):
+        if _same_layout(spark, name, location):
+            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
     if spark.sql(f"DESCRIBE TABLE {name}").where(F.col("col_name") == "# Partition Information").count():
@@ -55,8 +72,6 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     Version folders sort by creation time; only folders whose write committed
     (they hold ``_SUCCESS``) count, so a failed write is never picked up.
     """
-    from rxatlas.sources.files import child_directories
-
     base = f"{root.rstrip('/')}/{name}"
     for version in sorted(child_directories(spark, base), reverse=True):
         if path_exists(spark, f"{base}/{version}/_SUCCESS"):

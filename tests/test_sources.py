@@ -94,6 +94,22 @@ def test_replace_table_keeps_old_rows_on_failure(spark):
     assert spark.table("t_replace").count() == 7
 
 
+def test_replaced_table_exists_at_every_moment(spark, monkeypatch):
+    root = scratch_path(spark, "test-it's-moved")
+    sinks.replace_table(spark, spark.range(3), "t_moved", root)
+    before = spark.table("t_moved")
+    assert before.count() == 3
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("no table may be made anew")
+
+    monkeypatch.setattr(type(spark.catalog), "createTable", stopped)
+    assert sinks.replace_table(spark, spark.range(7), "t_moved", root).count() == 7
+    monkeypatch.undo()
+    wider = spark.range(2).withColumn("name", F.lit("x"))
+    assert sinks.replace_table(spark, wider, "t_moved", root).columns == ["id", "name"]
+
+
 def test_serving_read_of_absent_table_is_empty(spark):
     df = sinks.read_serving_table(spark, scratch_path(spark, "absent"), ATLAS_SCHEMA)
     assert df.count() == 0 and df.columns == ATLAS_SCHEMA.fieldNames()
