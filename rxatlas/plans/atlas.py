@@ -55,8 +55,12 @@ def approx_practice_bands(practices: DataFrame, postcodes: DataFrame, imd_lsoa:
 
 
 def air_quality(sensor_files: DataFrame, fallback: DataFrame) -> DataFrame:
-    """``air_quality_monthly``: measured station means, or the flagged fallback when none parse."""
-    measured = sensors.station_monthly_means(sensor_files)
+    """``air_quality_monthly``: measured station means, or the flagged fallback when none parse.
+
+    The means are written once, so asking whether there are any does not parse
+    the sensor files again.
+    """
+    measured = materialize(sensors.station_monthly_means(sensor_files))
     stand_in = fallback.select("station", "pollutant", "year", "month", "mean_concentration")
     return linkage.with_fallback(measured, stand_in)
 

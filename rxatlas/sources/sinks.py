@@ -155,9 +155,10 @@ def merge_into_path(
 
     Only the partitions the updates touch are rebuilt: their merged rows are
     checkpointed (cutting the read of the live table out of the lineage) and
-    written back with dynamic partition overwrite, whose commit swaps in the
-    rebuilt partitions only after every task has finished, so a failed merge
-    leaves the table as it was.  With ``null_safe`` NULL keys match each other
+    written back with dynamic partition overwrite.  Its commit swaps in the rebuilt
+    partitions after every task has finished, so a merge that fails before leaves
+    the table as it was; after a crash within the commit some partitions may be
+    old or missing, so keep a copy of tables that cannot be rebuilt.  With ``null_safe`` NULL keys match each other
     (group keys); otherwise a NULL key never matches.  Re-applying the same
     updates leaves the table unchanged.
     """
