@@ -21,7 +21,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 LOGIN = re.compile(r"""(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.I | re.A)
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]{4,}", re.A)
 
@@ -35,7 +35,7 @@ SPANS = "array<struct<kind:string,start:bigint,stop:bigint>>"
 MASK = "[secret]"
 
 
-def _parts(text: str) -> dict[str, list[tuple[int, int]]]:
+def _parts(text: str, reach: int) -> dict[str, list[tuple[int, int]]]:
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
     if ":" in text or "=" in text:
         found["assign"] = [m.span() for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
@@ -45,9 +45,10 @@ def _parts(text: str) -> dict[str, list[tuple[int, int]]]:
     found["access"] = [m.span() for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found["hex"] = [m.span() for m in HEX.finditer(text)]
     if found["access"] or found["login"]:
-        strong = _parts_of(found, STRONG)
-        keys = [m.span() for m in KEY.finditer(text)]
-        found["key"] = [s for s in keys if not _near(s, strong, 0)]
+        strong, logins, access = (_parts_of(found, kinds) for kinds in (STRONG, ("login",), ("access",)))
+        keys = [m.span() for m in KEY.finditer(text) if not _near(m.span(), strong, 0)]
+        # The value of a login is its name and no key to itself.
+        found["key"] = [s for s in keys if not _near(s, logins, 0) or _near(s, access, reach)]
     return found
 
 
@@ -68,7 +69,7 @@ def find_secrets(text: str | None, reach: int = REACH) -> list[tuple[str, int, i
     """Secrets of one text as (kind, start, end), by start; offsets count code points."""
     if not text:
         return []
-    found = _parts(text)
+    found = _parts(text, reach)
     spans = [(k, *s) for k in STRONG for s in found[k]]
     for kind, needs in NEEDS.items():
         if found[kind]:

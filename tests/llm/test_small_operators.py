@@ -98,6 +98,10 @@ def test_weak_parts_need_their_complement():
 
     assert kinds(f"see {key} here") == []
     assert kinds(f"{access} and {key}") == ["access", "key"]
+    named = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    assert kinds(named) == ["access", "key"] and key not in secrets.mask_secrets(named)
+    assert kinds(f"AWS_SECRET_ACCESS_KEY={key}") == []
+    assert kinds(f"user={key.replace('/', 'x')}") == []
     assert kinds(f"{access}" + " far" * 200 + f" {key}") == ["access"]
     assert kinds("visit https://db.invalid/x now") == []
     assert kinds("https://db.invalid/x user: madeup_user password = 'not-a-real-one'") == ["endpoint", "login", "assign"]
