@@ -1,8 +1,8 @@
 """Heuristic quality rules and divergence from language profiles.
 
 Besides counts of words, symbols and repetitions, a document's character
-classes and common words are compared with the profile of each language by the
-Jensen-Shannon distance.  A document far from every profile is rejected, unless
+classes and words (each common word, and all others together) are compared with
+the profile of each language by the Jensen-Shannon distance.  A document far from every profile is rejected, unless
 it is too short for its histogram to mean anything.  All of it is Spark SQL.
 """
 
@@ -27,9 +27,9 @@ CHARACTER_CLASSES = (r"\p{Lu}+", r"[0-9]+", r"[.,;:'\"()-]+", r"[!?]+")
 
 MIN_WORDS = 50
 MIN_CHARACTERS = 200  # below, character classes are not judged
-MIN_COMMON = 20  # below, common words are not judged
+MIN_PROFILE_WORDS = 200  # below, the shares of common words are not judged
 MAX_CHARACTER_DISTANCE = 0.35
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.22  # good texts stay below 0.2; texts without any common word are at about 0.3
 
 
 def _matched(text: Column, pattern: str) -> Column:
@@ -146,22 +146,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     letters = F.greatest(F.col("word_chars") - _total(F.col("classes").cast("array<double>")), F.lit(0.0))
     total = F.col("word_chars").cast("double")
     shares = counts.withColumn("characters", _shares(F.concat(F.col("classes").cast("array<double>"), F.array(letters)), total))
-    shares = shares.withColumn("n_common", _total(F.col("common").cast("array<double>")))
-    shares = shares.withColumn("common", _shares(F.col("common"), F.col("n_common")))
-    judged_characters, judged_common = total >= MIN_CHARACTERS, F.col("n_common") >= MIN_COMMON
-    wide, many = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS)
+    others = F.col("n_words") - _total(F.col("common").cast("array<double>"))
+    shares = shares.withColumn("common", _shares(F.concat(F.col("common").cast("array<double>"), F.array(others)), F.col("n_words")))
+    judged_characters, judged_common = total >= MIN_CHARACTERS, F.col("n_words") >= MIN_PROFILE_WORDS
+    wide, many = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS) + 1
     profiles = (
-        shares.where(F.col("lang").isNotNull() & judged_characters & judged_common)
+        shares.where(F.col("lang").isNotNull())
         .groupBy("lang")
         .agg(
-            *[F.avg(F.col("characters")[i]).alias(f"c{i}") for i in range(wide)],
-            *[F.avg(F.col("common")[i]).alias(f"w{i}") for i in range(many)],
+            *[F.avg(F.when(judged_characters, F.col("characters")[i])).alias(f"c{i}") for i in range(wide)],
+            *[F.avg(F.when(judged_common, F.col("common")[i])).alias(f"w{i}") for i in range(many)],
         )
         .collect()
     )
 
     def nearest(column: str, letter: str, n: int) -> Column:
-        found = [_distance(F.col(column), [float(r[f"{letter}{i}"]) for i in range(n)]) for r in profiles]
+        found = [_distance(F.col(column), [float(r[f"{letter}{i}"]) for i in range(n)]) for r in profiles if r[f"{letter}0"] is not None]
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

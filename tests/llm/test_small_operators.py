@@ -275,6 +275,19 @@ def test_rules_keep_good_documents(spark, data_root):
     assert share[1] > 0.99 and share[0] < 0.7
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    """Made-up texts: two words in five are common ones, or none is."""
+    draw = np.random.default_rng(3)
+
+    def text(share, n):
+        return " ".join(str(draw.choice(quality_rules.COMMON_WORDS[:12])) if draw.random() < share else f"w{'abcdefgh'[i % 8]}{'x' * (i // 8 % 9)}{'y' * (i // 72)}" for i in range(n))
+
+    rows = [(i, text(0.4, 300), "en") for i in range(30)] + [(30, text(0, 300), "en"), (31, text(0, 100), "en")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert [r.doc_id for r in judged if not r.kept] == [30]
+
+
 # --- learned models
 
 
