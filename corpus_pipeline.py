@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from rxatlas.llm import mixing, near_duplicates, packing, quality_model, queries, secrets
 from rxatlas.llm.common import stored
 
+# Training texts are near duplicates from this share of common five-word shingles on.
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
@@ -24,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
-least ``PERCENT``.  With all sets in one order, rare shingles first, two linked
-sets of size n share a shingle among their first n - ceil(0.85 n) + 1, and two
-shingles one place further.  So rare shingles are indexed alone.  A document
+least ``percent``.  With all sets in one order, rare shingles first, two linked
+sets of size n share a shingle among their first n - ceil(n percent / 100) + 1,
+and two shingles one place further.  So rare shingles are indexed alone.  A document
 whose first shingles are all frequent is one of very many copies or composed of
 common passages: its frequent ones are indexed by pairs, which fewer unrelated
 documents share.  Candidates are then verified on their full sets.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxatlas.llm.buffers import mixed
 from rxatlas.llm.common import stored
 from rxatlas.llm.components import connected_components
-from rxatlas.llm.shingles import shingle_sets
+from rxatlas.llm.shingles import WORDS, shingle_sets
 
 PERCENT = 85
 FREQUENT = 4  # a shingle that as many documents of one batch have is frequent
@@ -42,7 +42,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, SLICE_ROWS) for at in range(0, len(batch), SLICE_ROWS))
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
+def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """A filter of ``FILTER_BITS`` bits that has every frequent shingle.
 
     Its size does not depend on the data.  Rare shingles that it holds by
@@ -51,7 +51,7 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
     def seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate([s for part in _slices(batch) for s in shingle_sets(part["text"].to_pylist())])
+            found = np.concatenate([s for part in _slices(batch) for s in shingle_sets(part["text"].to_pylist(), words)])
             found.sort()
             again = found[FREQUENT - 1 :]
             again = np.unique(again[again == found[: len(again)]])
@@ -68,18 +68,18 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     return np.packbits(out)
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Rare shingles, then keys of frequent ones, under which a set is indexed."""
     n = len(shingles)
-    if n < 6:  # smaller sets link only with equal ones
+    if (100 - percent) * n < percent:  # so small sets link only with equal ones
         return shingles[:0], shingles[:0]
-    first = n + (-PERCENT * n // 100) + 1
+    first = n + (-percent * n // 100) + 1
     rare, common = shingles[~frequent][:first], shingles[frequent][: max(first + 1 - int((~frequent).sum()), 0)]
     keys = []
     if n <= PAIRED:
         i, j = np.triu_indices(len(common), 1)
         keys.append(mixed(common[i] * np.uint64(0x9E3779B97F4A7C15) + common[j]))
-    if 100 * n >= PERCENT * PAIRED:
+    if 100 * n >= percent * PAIRED:
         keys.append(common[: max(first - len(rare), 0)])
     return rare, np.concatenate(keys)
 
@@ -92,19 +92,19 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(np.int64)))
 
 
-def indexed_sets(texts: DataFrame) -> DataFrame:
+def indexed_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, identity and index keys of every document's shingle set.
 
     Equal sets have the same ``node``; sets without shingles have node 0.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, words))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).astype(bool)
         for batch in (part for whole in batches for part in _slices(whole)):
             rare, common, nodes, sizes = [], [], [], []
-            for s in shingle_sets(batch["text"].to_pylist()):
-                r, c = index_keys(s, known[_place(s)])
+            for s in shingle_sets(batch["text"].to_pylist(), words):
+                r, c = index_keys(s, known[_place(s)], percent)
                 rare.append(r)
                 common.append(c)
                 sizes.append(len(s))
@@ -115,7 +115,7 @@ def indexed_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(index, INDEXED)
 
 
-def _pairs_of(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _pairs_of(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of nodes with a common key that can still reach the similarity.
 
     ``keys`` are sorted.  If the common key is the first shingle that two sets
@@ -126,7 +126,7 @@ def _pairs_of(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, places: np
         a, b = same, same + lag
         n, m = sizes[a], sizes[b]
         most = 1 + np.minimum(n - places[a] - 1, m - places[b] - 1)
-        able = (100 * most >= PERCENT * (n + m - most)) & (nodes[a] != nodes[b])
+        able = similar(most, n, m, percent) & (nodes[a] != nodes[b])
         pair = np.stack([nodes[a][able], nodes[b][able]], 1)
         pair.sort(1)
         found.append(pair)
@@ -134,7 +134,7 @@ def _pairs_of(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, places: np
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Candidate pairs from rows sorted by key; the last key of a batch waits for the next."""
     held = None
     for batch in batches:
@@ -144,19 +144,19 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         cut = np.searchsorted(rows[0], rows[0, -1])
         held = rows[:, cut:]
-        pairs = _pairs_of(*rows[:, :cut])
+        pairs = _pairs_of(*rows[:, :cut], percent)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
     if held is not None:
-        pairs = _pairs_of(*held)
+        pairs = _pairs_of(*held, percent)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def similar(common: int | np.ndarray, n: int, m: int | np.ndarray) -> bool | np.ndarray:
+def similar(common: int | np.ndarray, n: int | np.ndarray, m: int | np.ndarray, percent: int = PERCENT) -> bool | np.ndarray:
     """Whether sets of sizes ``n`` and ``m`` with ``common`` shingles in common link."""
-    return 100 * common >= PERCENT * (n + m - common)
+    return 100 * common >= percent * (n + m - common)
 
 
-def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect the same sets as all links among ``sets``, at most one for each set.
 
     A set that has been reached is compared once with all that have not.
@@ -180,7 +180,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             mark[mine] = 1
             common = np.add.reduceat(mark[flat], np.cumsum(sizes) - sizes)
             mark[mine] = 0
-            hit = similar(common, len(mine), sizes)
+            hit = similar(common, len(mine), sizes, percent)
             if hit.any():
                 links += [(at, int(i)) for i in left[hit]]
                 reached += left[hit].tolist()
@@ -189,7 +189,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _links_of_common(index: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_of_common(index: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among sets that share keys of frequent shingles.
 
     Sets connected by such keys form clusters, which hold all their links.  A
@@ -208,43 +208,48 @@ def _links_of_common(index: DataFrame, texts: DataFrame) -> DataFrame:
 
     def search(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_pylist()
-        links = spanning_links(list(shingle_sets(group["text"].to_pylist())))
+        links = spanning_links(list(shingle_sets(group["text"].to_pylist(), words)), percent)
         return pa.table([pa.array([nodes[i[k]] for i in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return members.join(texts, "node").select("root", "i", "j", "node", "text").groupBy("root", "i", "j").applyInArrow(search, "a long, b long")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The near-duplicate group of every document.
 
+    Documents link whose sets of shingles of ``words`` words have a Jaccard
+    similarity of at least ``percent`` (above 50, as smaller sets may share only
+    one shingle).
     ``docs`` needs ``doc_id`` and ``text``.  Returns a row for each row of
     ``docs``: ``doc_id, digest`` (a hash of the text), ``n_shingles`` and
     ``component_id``, the smallest doc_id that links lead to.  Documents without
     words link with nothing.  A null id is reported as null and counts as the
     largest.  Equal sets share one entry of the index, however many there are.
     """
+    if not (words >= 1 and 50 < percent <= 100):
+        raise ValueError("words must be at least 1 and percent above 50 and at most 100")
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text"))
-    sets = stored(indexed_sets(texts), "shingle-index")
+    sets = stored(indexed_sets(texts, words, percent), "shingle-index")
     classes = stored(
         sets.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("first")).select("node", "first.*"), "shingle-classes"
     )
     index = sets.join(classes, ["node", *KEY], "left_semi").dropDuplicates(["node"])
     rare = index.select("node", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("place", "key"))
     ordered = rare.select("key", "node", "n", F.col("place").cast("long")).repartition("key").sortWithinPartitions("key")
-    pairs = stored(ordered.mapInArrow(_candidates, "a long, b long").distinct(), "candidate-pairs")
+    pairs = stored(ordered.mapInArrow(lambda rows: _candidates(rows, percent), "a long, b long").distinct(), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(index.where(F.size("common") > 0).select("node")).distinct()
     # A key belongs to one node, and the join has already dealt the texts by key.
     needed = stored(texts.join(classes.join(wanted, "node"), KEY).dropDuplicates(KEY).select("node", "text"), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        one, two = (shingle_sets(side.to_pylist()) for side in (left, right))
-        return pa.array([bool(similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))) for a, b in zip(one, two)])
+        one, two = (shingle_sets(side.to_pylist(), words) for side in (left, right))
+        return pa.array([bool(similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent)) for a, b in zip(one, two)])
 
     left, right = (needed.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     links = pairs.join(left, "a").join(right, "b").where(linked("text_a", "text_b")).select("a", "b")
-    roots = connected_components(links.union(_links_of_common(index, needed)))
+    roots = connected_components(links.union(_links_of_common(index, needed, words, percent)))
     groups = classes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = sets.drop("rare", "common").join(groups.join(least, "root").select("node", "component_id"), "node", "left")
@@ -256,13 +261,14 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     return found.select(known("doc_id"), "digest", "n_shingles", known("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
+    ``words`` and ``percent`` are those of :func:`near_duplicate_components`.
     All columns stay.  Documents without words all stay, except that rows which
     repeat both id and text count as one.
     """
-    found = near_duplicate_components(docs)
+    found = near_duplicate_components(docs, words, percent)
     alone = F.when(F.col("n_shingles") == 0, F.struct(*KEY))
     first = found.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), *KEY)).alias("f"))
     first = first.select(F.col("f.doc_id").alias("_id"), F.col("f.digest").alias("_digest"))

@@ -15,13 +15,13 @@ from rxatlas.llm.components import connected_components
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def plain_set(text):
+def plain_set(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-    return frozenset(tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))) if words else frozenset()
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))) if words else frozenset()
 
 
-def plain_groups(docs):
-    sets = [(i, plain_set(t)) for i, t in docs]
+def plain_groups(docs, width=4, percent=85):
+    sets = [(i, plain_set(t, width)) for i, t in docs]
     classes = defaultdict(list)
     for i, s in sets:
         classes[s].append(i)
@@ -42,7 +42,7 @@ def plain_groups(docs):
         by_id = {id(o): o for x in s for o in where[x]}
         for o, n in shared.items():
             other = by_id[o]
-            if 100 * n >= 85 * (len(s) + len(other) - n):
+            if 100 * n >= percent * (len(s) + len(other) - n):
                 root[top(s)] = top(other)
     least = {}
     for s in keys:
@@ -57,6 +57,21 @@ def test_groups_match_all_pairs(spark, data_root, folder):
     assert got == plain_groups([tuple(r) for r in rows])
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_groups_of_other_widths_and_similarities(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text")
+    found = near_duplicates.near_duplicate_components(docs, 5, 80).select("doc_id", "n_shingles", "component_id")
+    assert Counter(tuple(r) for r in found.collect()) == plain_groups([tuple(r) for r in docs.collect()], 5, 80)
+
+
+def test_smallest_sets_that_link(spark):
+    """Five shingles of which four are common reach 80%."""
+    docs = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "q r s t u v w"), (4, "q r s t u v w x")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(df, 5, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 @pytest.mark.parametrize("words", [30, 600])
 def test_large_group_of_edited_copies(spark, words):
     """Copies of copies, so that links chain; all are frequent shingles, in short and in long texts."""

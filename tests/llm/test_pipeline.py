@@ -7,6 +7,14 @@ from rxatlas.llm import near_duplicates, secrets
 from rxatlas.llm.common import stored
 
 
+def test_extended_copies_leave_the_training_data(spark):
+    """Made-up texts: the copy has a fifth more words, the third text is its own."""
+    first, more, other = ([f"{c}{i}" for i in range(n)] for c, n in (("a", 100), ("b", 20), ("c", 100)))
+    rows = [(1, " ".join(first)), (2, " ".join(first + more)), (3, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_each_stage_decides(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
