@@ -33,6 +33,10 @@ def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 
     The same keys are chosen on every run, however the rows are partitioned.
     """
+    return df.where(chosen(key, F.lit(min(1.0, rows / max(df.count(), 1)))))
+
+
+def chosen(key: str, share: Column) -> Column:
+    """Whether a hash of ``key`` falls in the first ``share`` (0 to 1) of all hashes."""
     grain = 1_000_000_000
-    share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(grain)) < int(share * grain))
+    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(grain)) < F.floor(share * grain)

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxatlas.llm.common import hashed_sample
+from rxatlas.llm.common import chosen
 
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 3000  # dealt evenly over the languages
+LEAST_ROWS = 20  # of each language, however many there are
 BUCKETS = 1 << 14
 LONGEST = 3
 UNKNOWN = "und"
@@ -90,11 +91,13 @@ def fit_ftrl(x: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, classes: int
 
 
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model from about ``rows`` documents with a language, chosen by a hash of their id.
+    """A model from a sample of each language, chosen by a hash of the document ids.
 
     ``docs`` holds ``doc_id``, ``text`` and ``lang``; rows without text or
-    language are left out.  Only n-gram counts of the sample reach the driver.
-    Every fifth sampled row sets the temperature instead of the weights.
+    language are left out.  Each language gives about ``rows`` divided by the
+    number of languages, at least ``LEAST_ROWS``, or all it has.  Only n-gram
+    counts of the sample reach the driver.  Every fifth sampled row of a language sets the temperature
+    instead of the weights.
     """
 
     @F.arrow_udf("struct<at:array<int>,n:array<int>>")
@@ -105,20 +108,28 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
         return pa.StructArray.from_arrays([pa.array(v, pa.list_(pa.int32())) for v in (at, n)], names=["at", "n"])
 
     known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
-    sample = hashed_sample(known, "doc_id", rows).select("doc_id", "lang", counted("text").alias("c")).collect()
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], np.ones(BUCKETS), np.zeros((BUCKETS, 0)))
+    each = max(rows // len(sizes), LEAST_ROWS)
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))])
+    sample = known.where(chosen("doc_id", F.element_at(shares, F.col("lang")))).select("doc_id", "lang", counted("text").alias("c")).collect()
     sample = sorted(sample, key=lambda r: (r["doc_id"], r["lang"], r["c"]["at"]))
     languages = sorted({r["lang"] for r in sample})
     present = np.zeros(BUCKETS)
     for r in sample:
         present[r["c"]["at"]] += 1
-    model = LanguageModel(languages, np.log((1 + len(sample)) / (1 + present)) + 1, np.zeros((BUCKETS, len(languages))))
+    idf = np.log((1 + len(sample)) / (1 + present)) + 1
+    model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     x = []
     for r in sample:
         at = np.array(r["c"]["at"], np.int64)
         v = np.log1p(np.array(r["c"]["n"], np.float64)) * model.idf[at]
         x.append((at, v / max(float(np.sqrt(v @ v)), 1e-12)))
     y = np.array([languages.index(r["lang"]) for r in sample], np.int64)
-    held = np.arange(len(x)) % 5 == 4
+    held = np.zeros(len(x), bool)
+    for own in range(len(languages)):
+        held[np.flatnonzero(y == own)[4::5]] = True
     model.weights = fit_ftrl([v for v, h in zip(x, held) if not h], y[~held], len(languages))
     if held.any():
         scores = np.array([v @ model.weights[at] for (at, v), h in zip(x, held) if h])

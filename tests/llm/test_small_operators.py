@@ -315,6 +315,15 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_rare_languages_are_learned_from_all_documents(spark):
+    """Made-up texts: 3 of 4,003 documents are in a language of their own."""
+    rows = [(i, f"the house and the garden {i}", "en") for i in range(4000)] + [(5000 + i, f"żółć gęślą jaźń {i}", "pl") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, 40)
+    assert model.languages == ["en", "pl"]
+    assert model.predict("gęślą jaźń")[0] == "pl" and model.predict("the garden")[0] == "en"
+
+
 def test_language_model_defined_on_odd_rows(spark, odd_docs):
     predict = language_id.language_of(language_id.fit_languages(odd_docs))
     for r in odd_docs.select("text", predict("text").alias("p")).collect():
