@@ -8,7 +8,7 @@ scores into calibrated probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,13 +90,31 @@ def fit_ftrl(x: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, classes: int
     return solved(z, n)
 
 
+def document_frequencies(docs: DataFrame) -> np.ndarray:
+    """How many texts have an n-gram in each bucket, summed up in each task first."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                present += ngram_counts(text.as_py()) > 0
+        at = np.flatnonzero(present)
+        yield pa.record_batch([pa.array(at), pa.array(present[at])], names=["bucket", "n"])
+
+    out = np.zeros(BUCKETS)
+    for r in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        out[r["bucket"]] = r["n"]
+    return out
+
+
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """A model from a sample of each language, chosen by a hash of the document ids.
 
     ``docs`` holds ``doc_id``, ``text`` and ``lang``; rows without text or
     language are left out.  Each language gives about ``rows`` divided by the
-    number of languages, at least ``LEAST_ROWS``, or all it has.  Only n-gram
-    counts of the sample reach the driver.  Every fifth sampled row of a language sets the temperature
+    number of languages, at least ``LEAST_ROWS``, or all it has.  Document
+    frequencies cover all rows.  Only they and n-gram counts of the sample reach
+    the driver.  Every fifth sampled row of a language sets the temperature
     instead of the weights.
     """
 
@@ -116,10 +134,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     sample = known.where(chosen("doc_id", F.element_at(shares, F.col("lang")))).select("doc_id", "lang", counted("text").alias("c")).collect()
     sample = sorted(sample, key=lambda r: (r["doc_id"], r["lang"], r["c"]["at"]))
     languages = sorted({r["lang"] for r in sample})
-    present = np.zeros(BUCKETS)
-    for r in sample:
-        present[r["c"]["at"]] += 1
-    idf = np.log((1 + len(sample)) / (1 + present)) + 1
+    idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(known))) + 1
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     x = []
     for r in sample:

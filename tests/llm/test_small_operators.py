@@ -322,6 +322,8 @@ def test_rare_languages_are_learned_from_all_documents(spark):
     model = language_id.fit_languages(docs, 40)
     assert model.languages == ["en", "pl"]
     assert model.predict("gęślą jaźń")[0] == "pl" and model.predict("the garden")[0] == "en"
+    has = sum((language_id.ngram_counts(t) > 0).astype(int) for _, t, _ in rows)
+    assert np.allclose(model.idf, np.log(4004 / (1 + has)) + 1)
 
 
 def test_language_model_defined_on_odd_rows(spark, odd_docs):
