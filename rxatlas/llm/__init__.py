@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
 * ``mixing``           sources mixed to target weights
 * ``language_id``      language identification from character n-grams
 * ``near_duplicates``  groups of documents with nearly the same shingles
+* ``periodic_runs``    passages repeated again and again within a text
+* ``hamming_search``   approximate nearest neighbours by binary codes
+* ``conversation_repair``  conversations repaired by the cheapest edits
 
 ``queries`` applies them to the tables of a data folder.
 """

@@ -11,12 +11,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxatlas.llm import chat, language_id, mixing, near_duplicates, packing, quality_model, quality_rules, repeats, secrets, top_k
+from rxatlas.llm import (
+    chat,
+    conversation_repair,
+    hamming_search,
+    language_id,
+    mixing,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    quality_model,
+    quality_rules,
+    repeats,
+    secrets,
+    top_k,
+)
 from rxatlas.llm.common import key_remainder
 
 SCALE = 1024
 QUERY_STEP = 100
 ANSWERS = 10
+NEIGHBOUR_STEP = 20
+NEIGHBOURS = 20
 CAPACITY = 2048
 GOOD = 0.7
 
@@ -34,17 +50,18 @@ def _hex(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _finite(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best vectors by integer inner product for every hundredth vector.
 
     Components are floor(1024 x); vectors with a null, infinite or undefined
     component take no part.
     """
-    def usable(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-
     weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-    rows = _table(spark, data_dir, "embeddings").where(F.forall("embedding", usable)).select("vec_id", weights.alias("weights"))
+    rows = _table(spark, data_dir, "embeddings").where(F.forall("embedding", _finite)).select("vec_id", weights.alias("weights"))
     return top_k.top_k(rows, rows.where(F.col("vec_id") % QUERY_STEP == 0), ANSWERS)
 
 
@@ -138,3 +155,48 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group and number of shingles of every document."""
     found = near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the strongest one and digests.
+
+    The strongest run has the most periods; ties go to the smaller start, then period.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    # Periods are below 2^31, so two different quotients differ in the first 62 binary places.
+    strength = F.transform(
+        "runs",
+        lambda r: F.struct(
+            (-F.floor(r["length"].cast("decimal(19,0)") * F.lit(2**62).cast("decimal(19,0)") / r["period"])).alias("weakness"),
+            r["start"].alias("start"),
+            r["period"].alias("period"),
+            r["length"].alias("length"),
+        ),
+    )
+    order = F.array_sort(F.transform("runs", lambda r: F.struct(r["start"], r["period"], r["length"])))
+    lines = F.array_join(F.transform(order, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("first", F.array_min(strength)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"first.{c}").alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * F.col("first.length") / F.col("first.period")).alias("exponent_milli"),
+        _hex(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")).alias("runs_sha256"),
+        _hex(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest vectors by inner product for every twentieth vector.
+
+    Vectors that are zero or have a null, infinite or undefined component take no part.
+    """
+    usable = F.forall("embedding", _finite) & F.exists("embedding", lambda x: x != 0)
+    rows = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return hamming_search.nearest(rows, rows.where(F.col("vec_id") % NEIGHBOUR_STEP == 0), NEIGHBOURS)
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired one."""
+    lines = F.transform("repaired", lambda m: F.concat(m["role"], F.lit(":"), m["text"]))
+    found = conversation_repair.repair_conversations(messages, conversations)
+    return found.withColumn("repaired_sha256", _hex(F.array_join(lines, "\n"))).drop("repaired")
