@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from rxatlas.plans import jobs
+from rxatlas.plans import jobs, study_jobs
 from rxatlas.plans.inputs import Inputs
 from rxatlas.session import build_session
 from rxatlas.sources.sinks import register_latest
@@ -33,7 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rxatlas", description=__doc__)
     p.add_argument("step", choices=[
         "ingest-extracts", "area-deprivation", "air-quality", "register", "bands",
-        "atlas", "proxy-atlas", "analyse", "train", "explain", "publish",
+        "atlas", "proxy-atlas", "analyse", "train", "explain", "publish", "refresh",
+        "land-files", "registered-atlas", "station-exposure", "linkage-gaps", "compare-releases", "score-months",
     ])
     p.add_argument("--data", help="folder of landed input tables (one Parquet dataset each)")
     p.add_argument("--out", required=True, help="root folder of the built tables")
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--depth", type=int, default=3)
     p.add_argument("--rate", type=float, default=0.05)
     p.add_argument("--min-rows", type=int, default=50)
+    p.add_argument("--run", default="refresh", help="name of a refresh; one that was stopped goes on under its name")
+    p.add_argument("--first-month", default="2025-11", help="first month to score, as YYYY-MM")
     p.add_argument("--master", default=None)
     return p
 
@@ -91,6 +94,31 @@ def main(argv: list[str] | None = None) -> int:
 
         files = read_sensor_directory(spark, args.sensor_dir) if args.sensor_dir else t.sensor_files
         report = jobs.ingest_air_quality(spark, files, t.exposure_fallback, args.out)
+    elif args.step == "refresh":
+        from rxatlas.plans.refresh import refresh_region_atlas
+
+        districts = [d for d in args.districts.split(",") if d] or None
+        report = refresh_region_atlas(
+            spark, t, args.landing, args.out, args.run, args.keywords.split(","), args.extracts, districts
+        )
+    elif args.step == "land-files":
+        from rxatlas.sources.files import child_files
+
+        files = child_files(spark, args.extract_dir, ".csv")
+        report = study_jobs.land_files(spark, files, args.landing, args.out, args.keywords.split(","))
+    elif args.step == "registered-atlas":
+        report = study_jobs.build_registered_atlas(spark, t.list_sizes, args.out)
+    elif args.step == "station-exposure":
+        report = study_jobs.locate_exposure(spark, t.station_sites, args.out)
+    elif args.step == "linkage-gaps":
+        report = study_jobs.list_linkage_gaps(spark, t.postcode_areas, args.out)
+    elif args.step == "compare-releases":
+        report = study_jobs.compare_releases(spark, t.deprivation_2021, args.out)
+    elif args.step == "score-months":
+        year, month = map(int, args.first_month.split("-"))
+        report = study_jobs.score_months(
+            spark, year, month, args.model, args.out, trees=args.trees, depth=args.depth, rate=args.rate
+        )
     elif args.step == "register":
         report = jobs.build_practice_register(spark, args.out, args.csv or f"{args.out}/gp_practices_csv")
     elif args.step == "bands":

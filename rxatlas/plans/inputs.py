@@ -14,6 +14,9 @@ INPUT_TABLES = (
     "postcode_areas",
     "sensor_files",
     "exposure_fallback",
+    "deprivation_2021",
+    "station_sites",
+    "list_sizes",
 )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxatlas.operators import ml, shap
-from rxatlas.session import scratch_path
+from rxatlas.session import materialize, scratch_path
 from rxatlas.sources.files import child_directories, path_exists
 
 MODEL_PARAMS = {"trees": 200, "depth": 3, "rate": 0.05, "seed": 42}
@@ -68,3 +68,24 @@ def save_and_reload(model: PipelineModel, path: str, rows: DataFrame) -> DataFra
     return both.select(
         *ml.ROW_KEY, F.col("_fitted").alias("prediction"), F.col("prediction").alias("prediction_loaded")
     )
+
+
+def _from_month(year: int, month: int):
+    return F.struct("year", "month") >= F.struct(F.lit(year), F.lit(month))
+
+
+def score_new_months(spark: SparkSession, rows: DataFrame, year: int, month: int, path: str, **params) -> DataFrame:
+    """Rates of the months from ``year, month`` on, next to those that earlier months lead to expect.
+
+    The model is fitted on the earlier rows alone, saved under ``path`` and loaded
+    again to score the later ones.  Labels and predictions are logarithms of
+    1 + rate; the result has rates.  No earlier rows are an error.
+    """
+    rows = materialize(rows)
+    earlier = rows.where(~_from_month(year, month))
+    if earlier.isEmpty():
+        raise ValueError(f"no model rows before {year}-{month:02d} to fit on")
+    save_model(ml.fit_boosted(earlier, **{**MODEL_PARAMS, **params}), path)
+    scored = ml.predict(load_model(path), rows.where(_from_month(year, month)))
+    rate, expected = F.expm1("label"), F.expm1("prediction")
+    return scored.select(*ml.ROW_KEY, rate.alias("rate"), expected.alias("expected_rate"), (rate - expected).alias("excess_rate"))
