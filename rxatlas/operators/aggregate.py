@@ -262,15 +262,18 @@ def table_inventory(tables: Sequence[tuple[str, DataFrame]], flag: str = "is_syn
 
 
 def area_metric(atlas: DataFrame, category: str = "antidepressants", metric: str = "items_per_1000") -> DataFrame:
-    """Mean of ``metric`` (at most two decimals) per 2021 area for one category, to 2 places.
+    """Mean of ``metric`` per 2021 area for one category, to 2 places.
 
-    Defaulted practices count; areas whose values are all NULL drop out.
+    Defaulted practices count; areas whose values are all NULL drop out.  Rates
+    have two decimals, whose mean is exact; other measures are averaged as they are.
     """
+    value = F.col(metric)
+    mean = rounded_mean(value, 2) if metric == "items_per_1000" else round_half_away(F.avg(value), 2)
     return (
         cohort(atlas, category, real_only=False)
         .where(F.col("lsoa21cd").isNotNull())
         .groupBy("lsoa21cd")
-        .agg(rounded_mean(F.col(metric), 2).alias("value"))
+        .agg(mean.alias("value"))
         .where(F.col("value").isNotNull())
     )
 

@@ -1,9 +1,8 @@
 """Banding, ordering and outlier operators.
 
-Exact quantiles need every distinct value in one place, which Spark's exact
-``percentile`` does too; here the distinct values with their counts are
-ranked once (one row per distinct rank, not per fact row), and the approximate
-variants use bounded-memory sketches instead.
+Exact quantiles and ranks come from the distinct values with their counts, put in
+order across partitions, so no task holds all values or all copies of one.  The
+approximate variants use bounded-memory sketches instead.
 """
 
 from __future__ import annotations
@@ -12,22 +11,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_positions(df: DataFrame, order: list[Column], out: str = "_pos", partitions: int | None = None) -> DataFrame:
+def global_positions(
+    df: DataFrame, order: list[Column], out: str = "_pos", partitions: int | None = None, weight: str | None = None
+) -> DataFrame:
     """Add 1-based positions in a total order without funnelling rows through one task.
 
     Rows are range-partitioned on the order and checkpointed (so both uses
     below see the same partitioning); each partition numbers its own rows and
     adds the count of all earlier partitions, taken from a table with one row
-    per partition.
+    per partition.  With ``weight``, a column of counts, each row stands for as many
+    equal rows and gets the position of the last of them.
     """
     from rxatlas.session import materialize
 
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    counted = F.col(weight) if weight else F.lit(1)
+    sizes = ranged.groupBy("_pid").agg(F.sum(counted).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    own = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(counted).over(own))
     return (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(out, F.col("_offset") + F.col("_local"))
@@ -72,26 +76,28 @@ def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> Da
 
     A value v lies above the interpolated edge k exactly when more than
     floor(k * (n - 1) / q) values are below v, so the band is computed from
-    integer counts and never from rounded interpolations.
+    integer counts and never from rounded interpolations.  Edges k and k + 1 are
+    equal exactly when the copies of one value reach from the last place at or
+    before the one to the first place at or after the other.
     """
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    below = F.sum("_cnt").over(running) - F.col("_cnt")
-    n = F.count(F.lit(1))
-    thresholds = values.agg(F.array(*[F.floor(F.lit(k) * (n - F.lit(1)) / F.lit(q)) for k in range(1, q)])).scalar()
+    total = values.agg(F.count(F.lit(1))).scalar()
+    ranked = global_positions(counts, [F.col(column)], "_upto", weight="_cnt")
+    ranked = ranked.withColumn("_below", F.col("_upto") - F.col("_cnt")).withColumn("_last", total - 1)
     band: Column = F.lit(1)
     for k in range(1, q):
-        band = band + F.when(F.col("_below") > F.element_at(thresholds, k), 1).otherwise(0)
-    table = counts.select(column, below.alias("_below"))
+        band = band + F.when(F.col("_below") > F.floor(F.lit(k) * F.col("_last") / q), 1).otherwise(0)
     if check_edges:
-        probs = [i / q for i in range(1, q)]
-        edges = F.percentile(F.col(column), F.array(*[F.lit(p) for p in probs]))
-        duplicate = values.agg(F.size(F.array_distinct(edges)) < F.lit(q - 1)).scalar()
+        spans = F.lit(False)
+        for k in range(1, q - 1):
+            first, last = F.floor(F.lit(k) * F.col("_last") / q), F.ceil(F.lit(k + 1) * F.col("_last") / q)
+            spans = spans | ((F.col("_below") <= first) & (last < F.col("_upto")))
+        duplicate = ranked.select(spans.alias("_spans")).agg(F.max("_spans")).scalar()
         band = F.when(
             F.coalesce(duplicate, F.lit(False)),
             F.raise_error(F.lit(f"quantile bands: bin edges of {column} are not unique")),
         ).otherwise(band)
-    return table.select(column, band.cast("int").alias("_band"))
+    return ranked.select(column, band.cast("int").alias("_band"))
 
 
 def quantile_bands(

@@ -1,9 +1,14 @@
 """Table sinks: atomic replacement, serving reads, CSV export and key merges.
 
-A table is a catalog entry pointing at an immutable version folder.  A new
-version is written to a fresh folder first and the entry is repointed only
+A named table is a catalog view of an immutable version folder.  A new version is
+written to a fresh folder first, and replacing the view is one catalog change
 after the write commits, so a failed write leaves readers on the old rows.
-Old version folders are left in place for the storage's retention policy.
+
+A merged table is a folder whose newest manifest lists the partition folders that
+make it up.  A merge writes the partitions it touches to new folders and commits
+by writing a new manifest, which swaps all of them at once.
+
+Old folders are left in place for the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -13,55 +18,31 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxatlas.schemas import conform
 from rxatlas.sources.files import child_directories, path_exists
 
 
-def _version_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+# Partition column of merged tables: the merge that wrote a folder.
+WRITE = "_write"
 
 
-def _same_layout(spark: SparkSession, name: str, location: str) -> bool:
-    """Whether table ``name`` and the files at ``location`` have equal columns and no partitions."""
-    parted = any(c.isPartition for c in spark.catalog.listColumns(name)) or any("=" in d for d in child_directories(spark, location))
-    return not parted and spark.table(name).schema.simpleString() == spark.read.parquet(location).schema.simpleString()
+def _version_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
 def _point_table(spark: SparkSession, name: str, location: str) -> None:
-    """Let catalog table ``name`` read the files at ``location``.
+    """Let catalog table ``name`` read the files at ``location``, in one catalog change whatever its columns."""
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    files = location.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('location' = '{quoted}') AS SELECT * FROM parquet.`{files}`")
 
-    A table without partitions whose columns stay the same moves in one catalog
-    change, so it exists at every moment.  Otherwise its entry is made anew, and
-    after a crash in between :func:`register_latest` restores it.
-    """
-    if spark.catalog.tableExists(name):
-        if _same_layout(spark, name, location):
-            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if spark.sql(f"DESCRIBE TABLE {name}").where(F.col("col_name") == "# Partition Information").count():
-        spark.catalog.recoverPartitions(name)
-
-
-def replace_table(
-    spark: SparkSession,
-    df: DataFrame,
-    name: str,
-    root: str,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` and return the table."""
     location = _version_path(root, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+    df.write.mode("errorifexists").parquet(location)
     _point_table(spark, name, location)
     return spark.table(name)
 
@@ -92,8 +73,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     """Current version folder of a table, or None when it does not exist."""
     if not spark.catalog.tableExists(name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('location')").first()["value"]
 
 
 def read_serving_table(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
@@ -143,6 +123,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def _merged_parts(spark: SparkSession, path: str) -> list[str]:
+    """Partition folders that make up the merged table at ``path``, relative to its data folder."""
+    manifest = latest_version(spark, path, "manifest")
+    return [] if manifest is None else sorted(r["value"] for r in spark.read.text(manifest).collect())
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The merged table at ``path`` as of its last committed merge."""
+    parts = _merged_parts(spark, path)
+    if not parts:
+        raise FileNotFoundError(f"nothing has been merged into {path}")
+    data = f"{path.rstrip('/')}/data"
+    return spark.read.option("basePath", data).parquet(*[f"{data}/{p}" for p in parts]).drop(WRITE)
+
+
+def _partition_folders(spark: SparkSession, base: str, depth: int) -> list[str]:
+    folders = [""]
+    for _ in range(depth):
+        folders = [f"{f}/{d}" for f in folders for d in child_directories(spark, base + f)]
+    return folders
+
+
 def merge_into_path(
     spark: SparkSession,
     path: str,
@@ -151,64 +153,29 @@ def merge_into_path(
     partition_by: Sequence[str],
     null_safe: bool = False,
 ) -> None:
-    """Merge ``updates`` into the Parquet table at ``path`` by ``keys``.
-
-    Only the partitions the updates touch are rebuilt: their merged rows are
-    checkpointed (cutting the read of the live table out of the lineage) and
-    written back with dynamic partition overwrite.  Its commit swaps in the rebuilt
-    partitions after every task has finished, so a merge that fails before leaves
-    the table as it was; after a crash within the commit some partitions may be
-    old or missing, so keep a copy of tables that cannot be rebuilt.  With ``null_safe`` NULL keys match each other
-    (group keys); otherwise a NULL key never matches.  Re-applying the same
-    updates leaves the table unchanged.
+    """Merge ``updates`` into the merged table at ``path`` by ``keys``; the first merge creates it.
+
+    An update replaces the row with its key or is inserted.  Only the partitions
+    that updates touch are written again.  Readers see all of them change at once
+    when the new manifest is complete, and the old rows if the merge fails at any
+    step before.  With ``null_safe`` NULL keys match each other (group keys);
+    otherwise a NULL key never matches.  Re-applying the same updates leaves the
+    table unchanged.  One merge at a time may run on a table.
     """
-    parts = list(partition_by)
-    cols = updates.columns
-    if path_exists(spark, path):
-        target = spark.read.parquet(path).select(*cols)
-        touched = updates.select(*parts).distinct()
-        in_scope = target.join(touched, [target[c].eqNullSafe(touched[c]) for c in parts], "left_semi")
+    by, old = list(partition_by), _merged_parts(spark, path)
+    merged = updates
+    if old:
+        target = read_merged(spark, path).select(*updates.columns)
+        touched = updates.select(*by).distinct()
+        in_scope = target.join(touched, [target[c].eqNullSafe(touched[c]) for c in by], "left_semi")
         upd_keys = updates.select(*keys).distinct()
-        if null_safe:
-            cond = [in_scope[k].eqNullSafe(upd_keys[k]) for k in keys]
-        else:
-            cond = [in_scope[k] == upd_keys[k] for k in keys]
-        kept = in_scope.join(upd_keys, cond, "left_anti").select(*cols)
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
-
-
-def stage_batch(spark: SparkSession, batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
-    """Materialise one streaming micro-batch under ``root/epoch=<id>`` and read it back.
-
-    A replayed epoch overwrites its own folder, so staging is idempotent, and
-    later steps read the staged rows instead of recomputing the batch.
-    """
-    path = f"{root.rstrip('/')}/epoch={epoch_id}"
-    batch.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    name: str,
-    source: DataFrame,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = ("year", "month"),
-) -> DataFrame:
-    """Merge ``source`` into catalog table ``name`` by ``keys`` (see :func:`merge_into_path`)."""
-    location = table_location(spark, name)
-    if location is None:
-        raise ValueError(f"table {name} does not exist")
-    cols = spark.table(name).columns
-    merge_into_path(spark, location, source.select(*cols), keys, partition_by)
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name).select(*cols)
+        same = [in_scope[k].eqNullSafe(upd_keys[k]) if null_safe else in_scope[k] == upd_keys[k] for k in keys]
+        merged = in_scope.join(upd_keys, same, "left_anti").select(*updates.columns).unionByName(updates)
+    write = f"{WRITE}={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    base = f"{path.rstrip('/')}/data/{write}"
+    merged.write.mode("errorifexists").partitionBy(*by).parquet(base)
+    new = _partition_folders(spark, base, len(by))
+    kept = [p for p in old if p[p.index("/") :] not in new]
+    if new:
+        parts = spark.createDataFrame([(p,) for p in kept + [write + p for p in new]], "value string")
+        parts.coalesce(1).write.text(_version_path(path, "manifest"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rxatlas.operators.prepare import build_fact
 from rxatlas.schemas import ATLAS_KEY, PRESCRIPTION_SCHEMA, ROLLUP_SCHEMA, conform
-from rxatlas.sources.sinks import merge_into_path, stage_batch
+from rxatlas.session import materialize
+from rxatlas.sources.sinks import merge_into_path, read_merged
 from rxatlas.streaming.extracts import extract_rows
 
 SUBSTANCE = "bnf_chemical_substance_code"
@@ -69,12 +70,12 @@ def maintain_rollup(
     fact = build_fact(conform(extract_rows(spark, source_dir, files_per_batch=files_per_batch), PRESCRIPTION_SCHEMA))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        updates = stage_batch(spark, batch, f"{table_dir}/_batches", epoch_id)
+        updates = materialize(batch)
         if updates.isEmpty():
             return
         months = updates.select("year", "month").distinct()
         merge_into_path(spark, partial_path, updates, [*ATLAS_KEY, SUBSTANCE], ["year", "month"], null_safe=True)
-        partials = spark.read.parquet(partial_path)
+        partials = read_merged(spark, partial_path)
         on = [partials.year.eqNullSafe(months.year), partials.month.eqNullSafe(months.month)]
         rebuilt = rollup_from_partials(partials.join(months, on, "left_semi"))
         merge_into_path(spark, rollup_path, rebuilt, list(ATLAS_KEY), ["year", "month"], null_safe=True)
@@ -90,4 +91,4 @@ def maintain_rollup(
 
 
 def read_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{table_dir}/rollup"), ROLLUP_SCHEMA)
+    return conform(read_merged(spark, f"{table_dir}/rollup"), ROLLUP_SCHEMA)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rxatlas.functions.rounding import round_half_away
 from rxatlas.operators.sensors import parse_readings, readings_long, usable_files
 from rxatlas.schemas import AIR_QUALITY_SCHEMA, conform
-from rxatlas.sources.sinks import merge_into_path, stage_batch
+from rxatlas.session import materialize
+from rxatlas.sources.sinks import merge_into_path, read_merged
 
 KEY = ("station", "pollutant", "year", "month")
 
@@ -53,7 +54,7 @@ def maintain_station_means(
             round_half_away(F.col("total") / F.col("n"), 2).alias("mean_concentration"),
             F.lit(False).alias("is_synthetic"),
         )
-        updates = stage_batch(spark, means, f"{table_dir}/_batches", epoch_id)
+        updates = materialize(means)
         if not updates.isEmpty():
             merge_into_path(spark, means_path, updates, list(KEY), ["year"], null_safe=True)
 
@@ -63,4 +64,4 @@ def maintain_station_means(
 
 
 def read_station_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{table_dir}/means"), AIR_QUALITY_SCHEMA)
+    return conform(read_merged(spark, f"{table_dir}/means"), AIR_QUALITY_SCHEMA)

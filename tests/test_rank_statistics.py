@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rxatlas.operators import banding, ml, stats
+from rxatlas.operators import aggregate, banding, ml, stats
 
 
 def test_spearman_with_heavy_ties_and_groups(spark):
@@ -29,6 +29,33 @@ def test_only_edges_between_bands_must_differ(spark):
         banding.quantile_bands(spark.createDataFrame([(r,) for r in [1] * 8 + [5, 6]], "imd19 int")).collect()
 
 
+def test_headline_findings(spark):
+    # Made-up practices: rates fall with the rank and rise with NO2; one practice is far above the rest.
+    rows = [(f"P{i:02}", "antidepressants", 100 * i, (i - 1) // 4 + 1, 10.0 + i, 40.0 - i) for i in range(1, 21)]
+    rows += [(p, "respiratory", rank, band, no2, no2 * 2) for p, _, rank, band, no2, _ in rows]
+    rows[0] = (*rows[0][:5], 400.0)
+    atlas = spark.createDataFrame(rows, "practice_code string, drug_category string, imd19 int, imd_quintile int, mean_no2 double, items_per_1000 double")
+    atlas = atlas.withColumn("practice_name", atlas["practice_code"])
+    ad, resp = (atlas.where(f"drug_category = '{c}'") for c in ("antidepressants", "respiratory"))
+    found = stats.headline_summary(
+        stats.disparity_ratio(ad),
+        stats.rank_rate_test(ad),
+        stats.spearman(stats.exposure_rate_points(resp), "x", "y"),
+        banding.zscore_outliers(ad),
+    )
+    # Band 1 has rates 400, 38, 37 and 36; band 5 has 23 to 20.
+    assert found.first().asDict() == {
+        "q1_mean": 127.8, "q5_mean": 21.5, "ad_ratio": 5.94, "r_imd": -1.0, "p_imd": 0.0, "r_no2": 1.0, "p_no2": 0.0, "n_outliers": 1
+    }
+
+
+def test_area_means_of_measures_with_more_decimals(spark):
+    rows = [("X", "antidepressants", v, r) for v, r in ((10.004, 1.0), (10.004, 2.0), (10.008, 2.01))]
+    atlas = spark.createDataFrame(rows, "lsoa21cd string, drug_category string, mean_no2 double, items_per_1000 double")
+    assert aggregate.area_metric(atlas, metric="mean_no2").first().value == 10.01
+    assert aggregate.area_metric(atlas).first().value == 1.67
+
+
 def test_fit_follows_the_rows_and_not_their_partitions(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(200, 4))

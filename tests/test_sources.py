@@ -96,18 +96,13 @@ def test_replace_table_keeps_old_rows_on_failure(spark):
 
 def test_replaced_table_exists_at_every_moment(spark, monkeypatch):
     root = scratch_path(spark, "test-it's-moved")
-    sinks.replace_table(spark, spark.range(3), "t_moved", root)
-    before = spark.table("t_moved")
-    assert before.count() == 3
-
-    def stopped(*args, **kwargs):
-        raise RuntimeError("no table may be made anew")
-
-    monkeypatch.setattr(type(spark.catalog), "createTable", stopped)
+    assert sinks.replace_table(spark, spark.range(3), "t_moved", root).count() == 3
+    run, statements = spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text, *args, **kwargs: statements.append(text) or run(text, *args, **kwargs))
     assert sinks.replace_table(spark, spark.range(7), "t_moved", root).count() == 7
-    monkeypatch.undo()
     wider = spark.range(2).withColumn("name", F.lit("x"))
     assert sinks.replace_table(spark, wider, "t_moved", root).columns == ["id", "name"]
+    assert len(statements) == 2 and all(s.startswith("CREATE OR REPLACE VIEW") for s in statements)
 
 
 def test_serving_read_of_absent_table_is_empty(spark):
@@ -115,17 +110,49 @@ def test_serving_read_of_absent_table_is_empty(spark):
     assert df.count() == 0 and df.columns == ATLAS_SCHEMA.fieldNames()
 
 
-def test_upsert_replaces_and_inserts(spark):
-    root = scratch_path(spark, "test-upsert")
-    schema = "year int, month int, k string, v int"
-    target = spark.createDataFrame([(2024, 1, "a", 1), (2024, 1, "b", 2), (2024, 2, "a", 3)], schema)
-    sinks.replace_table(spark, target, "t_upsert", root, ("year", "month"))
+KEYS = ["year", "month", "k"]
+
+
+def merged_rows(spark, path):
+    return sorted(((r.year, r.month, r.k, r.v) for r in sinks.read_merged(spark, path).collect()), key=str)
+
+
+def test_merge_replaces_and_inserts(spark):
+    path, schema = scratch_path(spark, "test-merge"), "year int, month int, k string, v int"
+    target = spark.createDataFrame([(2024, 1, "a", 1), (2024, 1, "b", 2), (2024, 2, "a", 3), (2024, None, None, 4)], schema)
     source = spark.createDataFrame([(2024, 1, "a", 10), (2024, 3, "c", 30)], schema)
-    merged = sinks.upsert_by_key(spark, "t_upsert", source, ["year", "month", "k"])
-    got = sorted((r.year, r.month, r.k, r.v) for r in merged.collect())
-    assert got == [(2024, 1, "a", 10), (2024, 1, "b", 2), (2024, 2, "a", 3), (2024, 3, "c", 30)]
-    again = sinks.upsert_by_key(spark, "t_upsert", source, ["year", "month", "k"])
-    assert sorted((r.year, r.month, r.k, r.v) for r in again.collect()) == got
+    with pytest.raises(FileNotFoundError):
+        sinks.read_merged(spark, path)
+    sinks.merge_into_path(spark, path, target, KEYS, ["year", "month"])
+    for _ in range(2):
+        sinks.merge_into_path(spark, path, source, KEYS, ["year", "month"])
+        want = [(2024, 1, "a", 10), (2024, 1, "b", 2), (2024, 2, "a", 3), (2024, 3, "c", 30), (2024, None, None, 4)]
+        assert merged_rows(spark, path) == sorted(want, key=str)
+    sinks.merge_into_path(spark, path, source.limit(0), KEYS, ["year", "month"])
+    assert len(merged_rows(spark, path)) == 5
+
+
+def test_failed_merge_leaves_the_old_rows(spark, monkeypatch):
+    path, schema = scratch_path(spark, "test-failed-merge"), "year int, month int, k string, v int"
+    sinks.merge_into_path(spark, path, spark.createDataFrame([(2024, m, "a", m) for m in range(1, 5)], schema), KEYS, ["year", "month"])
+    before = merged_rows(spark, path)
+    updates = spark.createDataFrame([(2024, m, "a", -m) for m in range(1, 5)], schema)
+    broken = updates.withColumn("v", F.when(F.col("month") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("v")).cast("int"))
+    with pytest.raises(Exception, match="lost"):
+        sinks.merge_into_path(spark, path, broken, KEYS, ["year", "month"])
+    assert merged_rows(spark, path) == before
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    for step in ("_partition_folders", "_version_path"):  # after the new partitions are written, and before the manifest is
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks, step, stopped)
+            with pytest.raises(RuntimeError, match="stopped"):
+                sinks.merge_into_path(spark, path, updates, KEYS, ["year", "month"])
+        assert merged_rows(spark, path) == before
+    sinks.merge_into_path(spark, path, updates, KEYS, ["year", "month"])
+    assert merged_rows(spark, path) == sorted(((2024, m, "a", -m) for m in range(1, 5)), key=str)
 
 
 def test_sensor_directory_reads_whole_files(spark):
