@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import bisect
 import functools
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -21,54 +23,63 @@ from pyspark.sql import functions as F
 from rxatlas.llm.common import stored
 
 SEPARATOR = 0
-KNOWN_WORDS = 600_000
-STOPS = (".", ",")
+KNOWN_WORDS = 150_000  # words that a worker remembers, twice as many at most: some 60 MB
+STOPS = ".,;:!?)"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"  # lower-cased one by one and never joined with their neighbours
+PLAIN_WORD = re.compile(rf"^([{LETTERS}]+)([{STOPS}]?)$", re.MULTILINE)
 
 
 class WordTokens:
-    """Token ids of texts through a word-level memory.
+    """Token ids of texts through a memory of words.
 
     The tokenizer never joins characters across a space or line break, so a
-    text's ids are those of its blank-separated words in order.  Words recur,
-    and each is tokenised once while it is remembered.
+    text's ids are those of its blank-separated words in order.  A plain word has
+    the ids of its letters in lower case, then those of the stop after it.  Words
+    recur and are tokenised once while they are remembered; those not met for a
+    while are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Tokenise many words at once; the ids' places in the joined text tell whose they are."""
-        for at in range(0, len(words), 2000):
-            some = words[at : at + 2000]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-            places = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-            cuts = (4 * np.searchsorted(places, starts)).tolist()
-            raw = np.array(found.ids, "<u4").tobytes()
-            self.known.update((w, raw[i:j]) for w, i, j in zip(some, cuts, cuts[1:]))
+        self.model = self.tokenizer.model
+        # The model reads bytes as characters of its own.
+        bytes_ = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.characters = {i: bytes_.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encoded(self, word: str) -> bytes:
+        """Ids of any word by the whole tokenizer."""
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of lower-case letters, which the model alone can tell."""
+        tokens = self.model.tokenize(word if word.isascii() else word.translate(self.characters))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _remember(self, words: set[str]) -> None:
-        """Learn new words; plain ones share the ids of their lower-case stem and of the stop after it."""
-        plain = [(w, w[:-1].lower(), w[-1]) for w in words if w.isascii() and w[-1:] in STOPS and w[:-1].isalpha()]
-        plain += [(w, w.lower(), "") for w in words if w.isascii() and w.isalpha() and not w.islower()]
-        stems = {stem for _, stem, _ in plain}.difference(self.known)
-        self._learn(list(stems.union(words.difference(w for w, _, _ in plain), ["", *STOPS])))
-        self.known.update((w, self.known[stem] + self.known[stop]) for w, stem, stop in plain)
+        new = words.difference(self.recent)
+        again = new.intersection(self.older)
+        self.recent.update((word, self.older[word]) for word in again)
+        new -= again
+        stops = {stop: self._encoded(stop) for stop in ("", *STOPS)}
+        for word, stop in PLAIN_WORD.findall("\n".join(new)):
+            low = word.lower()
+            ids = self.recent.get(low) or self.older.get(low)
+            if ids is None:
+                ids = self.recent[low] = self._letters(low)
+            self.recent[word + stop] = ids + stops[stop]
+        self.recent.update((word, self._encoded(word)) for word in new.difference(self.recent))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.recent) > KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        seen = set().union(*words)
-        new = seen.difference(self.known)
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = seen
-            self._remember(new)
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        self._remember(set().union(*words))
+        return [b"".join(map(self.recent.__getitem__, own)) for own in words]
 
 
 @functools.lru_cache(maxsize=1)
