@@ -27,6 +27,9 @@ KNOWN_WORDS = 150_000  # words that a worker remembers, twice as many at most: s
 STOPS = ".,;:!?)"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"  # lower-cased one by one and never joined with their neighbours
 PLAIN_WORD = re.compile(rf"^([{LETTERS}]+)([{STOPS}]?)$", re.MULTILINE)
+# Words of such letters and printable ASCII, and the parts that the tokenizer splits them into.
+COMMON_WORD = re.compile(rf"[!-~{LETTERS}]+")
+PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
 
 class WordTokens:
@@ -34,9 +37,9 @@ class WordTokens:
 
     The tokenizer never joins characters across a space or line break, so a
     text's ids are those of its blank-separated words in order.  A plain word has
-    the ids of its letters in lower case, then those of the stop after it.  Words
-    recur and are tokenised once while they are remembered; those not met for a
-    while are forgotten.
+    the ids of its letters in lower case, then those of the stop after it; most
+    others have those of the parts that the tokenizer splits them into.  Words and are tokenised once while they are remembered; those not met for a while are
+    forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,28 +53,29 @@ class WordTokens:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _encoded(self, word: str) -> bytes:
-        """Ids of any word by the whole tokenizer."""
+    def _part(self, part: str) -> bytes:
+        """Ids of one part in lower case, which the model alone can tell."""
+        known = self.recent.get(part) or self.older.get(part)
+        if known is None:
+            tokens = self.model.tokenize(part if part.isascii() else part.translate(self.characters))
+            known = self.recent[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return known
+
+    def _other(self, word: str) -> bytes:
+        """Ids of a word that is not plain; the whole tokenizer reads rare letters and its own special strings."""
+        if COMMON_WORD.fullmatch(word) and "<|" not in word:
+            return b"".join(map(self._part, PARTS.findall(word.lower())))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters(self, word: str) -> bytes:
-        """Ids of lower-case letters, which the model alone can tell."""
-        tokens = self.model.tokenize(word if word.isascii() else word.translate(self.characters))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
     def _remember(self, words: set[str]) -> None:
         new = words.difference(self.recent)
         again = new.intersection(self.older)
         self.recent.update((word, self.older[word]) for word in again)
         new -= again
-        stops = {stop: self._encoded(stop) for stop in ("", *STOPS)}
+        stops = {"": b"", **{stop: self._part(stop) for stop in STOPS}}
         for word, stop in PLAIN_WORD.findall("\n".join(new)):
-            low = word.lower()
-            ids = self.recent.get(low) or self.older.get(low)
-            if ids is None:
-                ids = self.recent[low] = self._letters(low)
-            self.recent[word + stop] = ids + stops[stop]
-        self.recent.update((word, self._encoded(word)) for word in new.difference(self.recent))
+            self.recent[word + stop] = self._part(word.lower()) + stops[stop]
+        self.recent.update([(word, self._other(word)) for word in new.difference(self.recent)])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
