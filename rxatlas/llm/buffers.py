@@ -36,7 +36,7 @@ class Rolling:
 
     def __init__(self, data: np.ndarray):
         if len(_Powers.up) <= len(data):
-            length = max(BLOCK, len(data)) + 1
+            length = max(len(data), min(2 * len(_Powers.up), BLOCK)) + 1
             _Powers.up, _Powers.down = _powers(_BASE, length), _powers(pow(_BASE, -1, 1 << 64), length)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * _Powers.up[: len(data)], out=self.sums[1:])

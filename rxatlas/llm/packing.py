@@ -104,6 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         encode = word_tokens(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 500):

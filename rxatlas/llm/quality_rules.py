@@ -8,7 +8,7 @@ it is too short for its histogram to mean anything.  All of it is Spark SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxatlas.llm.common import SPACES, stored
@@ -29,6 +29,7 @@ MIN_WORDS = 50
 MIN_CHARACTERS = 200  # below, character classes are not judged
 MIN_PROFILE_WORDS = 200  # below, the shares of common words are not judged
 MAX_CHARACTER_DISTANCE = 0.35
+MAX_OTHER_WORDS = 0.95  # a language with more other words than this is none of those above
 MAX_WORD_DISTANCE = 0.22  # good texts stay below 0.2; texts without any common word are at about 0.3
 
 
@@ -40,39 +41,30 @@ def _matched(text: Column, pattern: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that the text has at least twice.
 
-    Each window becomes one number: a hash of its words above, its place below,
-    with as few bits for places as the text needs.  Sorted, equal windows are
-    neighbours; the places of those are sorted again and the words under them
-    counted once.
+    Windows are sorted by a hash of their words, so equal ones are neighbours; the
+    places of those are sorted again and the words under them counted once.
     """
+    none = F.lit(0).cast("long")
+
     def counted(w: Column) -> Column:
-        bits = F.length(F.bin(F.size(w))).cast("int")
-        place = F.size(w).cast("long")
-        hashed = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        size = F.size(w)
+        hashed = F.transform(F.slice(w, 1, size - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
 
-        def windows(h: Column) -> Column:
-            keys = F.sort_array(F.transform(h, lambda x, i: F.call_function("shiftleft", x, bits).bitwiseOR(i.cast("long"))))
-
-            def covered(k: Column) -> Column:
-                def top(x: Column) -> Column:
-                    return F.call_function("shiftrightunsigned", x, bits)
-
-                again = F.filter(k, lambda x, i: (top(x) == top(F.get(k, i + 1))) | (top(x) == top(F.get(k, i - 1))))
-                low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-                starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low)))
-                return _bound(
-                    starts,
-                    lambda s: F.aggregate(
-                        F.transform(s, lambda x, i: F.least(F.coalesce(F.get(s, i + 1), place + 3) - x, F.lit(3))),
-                        F.lit(0).cast("long"),
-                        lambda a, b: a + b,
-                    ),
-                )
+        def covered(k: Column) -> Column:
+            again = F.filter(k, lambda x, i: (x["hash"] == F.get(k, i + 1)["hash"]) | (x["hash"] == F.get(k, i - 1)["hash"]))
+
+            def total(s: Column) -> Column:
+                own = F.transform(s, lambda x, i: F.least(F.coalesce(F.get(s, i + 1), size + 3) - x, F.lit(3)))
+                return F.aggregate(own, none, lambda a, b: a + b)
 
+            return _bound(F.sort_array(F.transform(again, lambda x: x["place"])), total)
+
+        def windows(h: Column) -> Column:
+            keys = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
             # Most texts repeat no window, which the count of distinct hashes shows.
-            return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(_bound(keys, covered))
+            return F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(_bound(keys, covered))
 
-        return F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(_bound(hashed, windows))
+        return F.when(size < 4, none).otherwise(_bound(hashed, windows))
 
     return _bound(words, counted)
 
@@ -140,7 +132,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed`` (too short, or mostly repeated), the distances to the
     nearest language profile (null where the text is too short to judge) and
     ``kept``.  Profiles are mean histograms over all documents of each language,
-    one small row for each language on the driver.
+    one small row for each language on the driver.  A language without common
+    words gives no word profile, and its own documents are not judged by their words.
     """
     counts = stored(rule_counts(docs), "quality-counts")
     letters = F.greatest(F.col("word_chars") - _total(F.col("classes").cast("array<double>")), F.lit(0.0))
@@ -160,8 +153,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .collect()
     )
 
-    def nearest(column: str, letter: str, n: int) -> Column:
-        found = [_distance(F.col(column), [float(r[f"{letter}{i}"]) for i in range(n)]) for r in profiles if r[f"{letter}0"] is not None]
+    known = [r for r in profiles if r[f"w{many - 1}"] is not None and r[f"w{many - 1}"] <= MAX_OTHER_WORDS]
+    judged_common &= F.col("lang").isNull() | F.col("lang").isin([r["lang"] for r in known])
+
+    def nearest(rows: list[Row], column: str, letter: str, n: int) -> Column:
+        found = [_distance(F.col(column), [float(r[f"{letter}{i}"]) for i in range(n)]) for r in rows if r[f"{letter}0"] is not None]
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -169,8 +165,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
     )
     return (
-        shares.withColumn("character_distance", F.when(judged_characters, nearest("characters", "c", wide)))
-        .withColumn("word_distance", F.when(judged_common, nearest("common", "w", many)))
+        shares.withColumn("character_distance", F.when(judged_characters, nearest(profiles, "characters", "c", wide)))
+        .withColumn("word_distance", F.when(judged_common, nearest(known, "common", "w", many)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & ~far)
         .select(

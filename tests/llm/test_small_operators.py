@@ -332,3 +332,23 @@ def test_language_model_defined_on_odd_rows(spark, odd_docs):
         assert 0 <= r.p.score <= 1
         assert (r.p.lang == "und") == (not any(c.isalpha() for c in r.text or ""))
     assert language_id.fit_languages(odd_docs.limit(0)).predict("abc") == ("und", 0.0)
+
+
+def test_repeated_words_of_a_text_of_millions_of_words(spark):
+    text = " ".join([*(f"w{i}" for i in range(4_200_000)), "w0 w1 w2"])
+    docs = spark.createDataFrame([(1, text, None, None, 1)], DOCUMENTS)
+    assert quality_rules.rule_counts(docs).first().n_repeat_words == 6
+
+
+def test_a_language_without_common_words_hides_no_junk(spark):
+    common, draw = "the of and to a in is that for it was with".split(), np.random.default_rng(1)
+
+    def text(share):
+        """Made-up words, some of them common."""
+        return " ".join(draw.choice(common) if draw.random() < share else f"lorem{draw.integers(9**6)}x" for _ in range(400))
+
+    rows = [(i, text(0.4), "en", "s", 1) for i in range(20)] + [(100 + i, text(0), "pl", "s", 1) for i in range(5)]
+    rows += [(200, text(0), "en", "s", 1), (201, text(0), None, "s", 1)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert [i for i, k in kept.items() if not k] == [200, 201]
+    assert quality_rules.judge_quality(spark.createDataFrame([], DOCUMENTS)).count() == 0
