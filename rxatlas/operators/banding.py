@@ -24,8 +24,9 @@ def global_positions(
     """
     from rxatlas.session import materialize
 
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
+    # Without a number, adaptive execution joins small neighbouring partitions, which keeps their order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
     counted = F.col(weight) if weight else F.lit(1)
     sizes = ranged.groupBy("_pid").agg(F.sum(counted).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
