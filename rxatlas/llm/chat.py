@@ -34,15 +34,16 @@ def unescaped(text: Column) -> Column:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Every root-to-leaf path of the reply trees.
 
-    ``messages`` holds ``tree``, ``message`` (unique in its tree), ``parent``
-    and any other columns.  A message whose parent is null, missing or not
+    ``messages`` holds ``tree``, ``message``, ``parent`` and any other columns.
+    Rows that repeat a message of a tree count once, with the least parent.  A message whose parent is null, missing or not
     smaller than itself is a root, so malformed trees have no cycles.  Returns
     ``tree, leaf, message, above``: how many replies lie below the message on
     its path.  Round k joins paths with ancestors 2^k replies away, so a
     conversation of n turns takes about log2(n) rounds.
     """
-    here = messages.select("tree", "message")
-    link = messages.where("parent < message").select("tree", "message", "parent")
+    known = materialize(messages.groupBy("tree", "message").agg(F.min(F.struct("parent"))["parent"].alias("parent")))
+    here = known.select("tree", "message")
+    link = known.where("parent < message")
     link = materialize(
         link.alias("m").join(here.alias("p"), F.expr("m.tree <=> p.tree and m.parent = p.message"), "left_semi")
     )
@@ -66,23 +67,31 @@ def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "ass
 
     ``messages`` holds ``tree, message, parent, role, text, score``.  Branches
     rank by their summed score, then by smaller leaf.  Null roles and texts
-    count as empty, null scores as 0.  Returns ``tree, leaf, branch_score,
+    count as empty, null scores as 0; of rows that repeat a message, the least by
+    parent, role, text and score counts.  Returns ``tree, leaf, branch_score,
     formatted`` and ``loss_spans``: the (start, length) in code points of each
     text by ``trained_role``, the only parts a trainer should learn from.
+
+    Branches are ranked by ids and scores alone; only the kept ones meet their texts.
     """
-    texts = messages.select(
-        F.col("tree").alias("t"),
-        F.col("message").alias("m"),
+    said = F.struct(
+        "parent",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0)).cast("double").alias("score"),
     )
+    texts = materialize(messages.groupBy(F.col("tree").alias("t"), F.col("message").alias("m")).agg(F.min(said).alias("said")).select("t", "m", "said.*"))
+    at = F.expr("tree <=> t and message = m")
+    paths = reply_paths(messages)
+    scored = paths.join(texts.select("t", "m", "score"), at).groupBy("tree", "leaf").agg(F.sum("score").alias("branch_score"))
+    best = Window.partitionBy("tree").orderBy(F.desc("branch_score"), "leaf")
+    scored = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep)
+    scored = scored.select(F.col("tree").alias("b"), F.col("leaf").alias("end"), "branch_score")
     path = Window.partitionBy("tree", "leaf")
     lead = F.concat(F.lit(OPEN), _escaped(F.col("role"), role=True), F.lit("\n"))
     turns = (
-        reply_paths(messages)
-        .join(texts, F.expr("tree <=> t and message = m"))
-        .withColumn("branch_score", F.sum("score").over(path))
+        paths.join(scored, F.expr("tree <=> b and leaf = end"))
+        .join(texts.select("t", "m", "role", "text"), at)
         .withColumn("lead", lead)
         .withColumn("body", _escaped(F.col("text")))
         .withColumn("size", F.length("lead") + F.length("body") + len(CLOSE))
@@ -92,12 +101,10 @@ def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "ass
         (F.col("stop") - F.length("body") - len(CLOSE)).cast("int").alias("start"), F.length("body").alias("length")
     )
     turn = F.struct("stop", F.concat("lead", "body", F.lit(CLOSE)).alias("turn"))
-    formatted = turns.groupBy("tree", "leaf", "branch_score").agg(
+    return turns.groupBy("tree", "leaf", "branch_score").agg(
         F.array_join(F.sort_array(F.collect_list(turn))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
     )
-    best = Window.partitionBy("tree").orderBy(F.desc("branch_score"), "leaf")
-    return formatted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep).drop("place")
 
 
 def parsed_turns(formatted: Column) -> Column:

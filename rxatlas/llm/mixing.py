@@ -2,10 +2,11 @@
 
 Each source has a target in words and each of its documents the same
 fractional number of copies.  Whole copies are certain.  The fractions are
-rounded in pairs: words move at random from one document to the other until one
-of them is taken or left whole, so a source's words never drift from its target
-by more than one document.  Groups of bounded size leave one open document each,
-and a reduction tree pairs those until one per source remains.
+rounded in pairs: words move at random from one side to the other until one of
+them is taken or left whole, so a source's words never drift from its target by
+more than one document.  Within groups of bounded size, the largest document is
+paired with all smaller ones together, so that a small one stays open in the end,
+and a reduction tree pairs those of all groups until one per source remains.
 """
 
 from __future__ import annotations
@@ -71,13 +72,42 @@ def round_pairs(mass: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     return np.array(mass)
 
 
-def _round_groups(rows: DataFrame, groups: int) -> DataFrame:
-    """One level of the reduction tree: fractions rounded within hashed groups of a source."""
+def round_largest_first(mass: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
+    """Equal fractions of documents, largest document first, rounded; at most one entry stays open.
+
+    Each document is paired with all later ones, which keep a common fraction:
+    words move until the document or all of those hold 0 or 1.  Each fraction
+    keeps its expected value and the words their sum.
+    """
+    mass, at = mass.copy(), np.flatnonzero((mass > 0) & (mass < 1))
+    draws, sizes = np.random.default_rng(seed).random(len(at)).tolist(), size[at].astype(float)
+    behind = (sizes.sum() - np.cumsum(sizes)).tolist()
+    share = float(mass[at[0]]) if len(at) else 0.0
+    for k, (i, own, rest) in enumerate(zip(at.tolist(), sizes.tolist(), behind)):
+        if k == len(at) - 1:
+            mass[i] = share
+            break
+        give, take = min(share * own, (1 - share) * rest), min(share * rest, (1 - share) * own)
+        if draws[k] * (give + take) < take:
+            mass[i], share = (0.0, share + give / rest) if share * own < (1 - share) * rest else (share - give / own, 1.0)
+        else:
+            mass[i], share = (1.0, share - take / rest) if (1 - share) * own < share * rest else (share + take / own, 0.0)
+        if not 0.0 < share < 1.0:
+            mass[at[k + 1 :]] = round(share)
+            break
+    return mass
+
+
+def _round_groups(rows: DataFrame, groups: int, first: bool) -> DataFrame:
+    """One level of the reduction tree: fractions rounded within hashed groups of a source.
+
+    On the ``first`` level, the documents of a source still have equal fractions.
+    """
 
     def rounded(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
+        group = group.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
         seed = int(group["draw"][0].as_py()) & 0x7FFFFFFF
-        mass = round_pairs(group["mass"].to_numpy(), group["size"].to_numpy(), seed)
+        mass = (round_largest_first if first else round_pairs)(group["mass"].to_numpy(), group["size"].to_numpy(), seed)
         return group.set_column(group.column_names.index("mass"), "mass", pa.array(mass))
 
     part = F.pmod(F.col("draw"), F.lit(groups)) if groups > 1 else F.lit(0).cast("long")
@@ -108,13 +138,13 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
     most = max((n for _, n in totals.values()), default=0)
     groups = -(-most // GROUP_ROWS)
-    done = []
+    done: list[DataFrame] = []
     while groups > 1:
-        rows = stored(_round_groups(rows, groups), "mix-level")
+        rows = stored(_round_groups(rows, groups, first=not done), "mix-level")
         still = (F.col("mass") > 0) & (F.col("mass") < 1)
         done.append(rows.where(~still))
         rows, groups = rows.where(still), -(-groups // GROUP_ROWS)
-    last = _round_groups(rows, 1)
+    last = _round_groups(rows, 1, first=not done)
     # The one document of a source that is still open is taken or left by its own draw.
     chance = F.pmod(F.xxhash64(F.lit("last"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     done.append(last.withColumn("mass", F.when(F.col("mass") > chance, 1.0).otherwise(0.0)))

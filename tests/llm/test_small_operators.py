@@ -221,6 +221,8 @@ def test_mix_meets_targets_and_repeats(spark, data_root, odd_docs, monkeypatch):
     rows = mixing.mix_sources(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORDS.findall(t)) for i, t in texts(spark, f"{data_root}/sf0.01").items()}
     check_mix(rows)
+    large = mixing.mix_sources(table(spark, f"{data_root}/sf0.1", "documents")).groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("words"))
+    assert all(abs(r.words - r.target) <= 0.01 * r.target for r in large.collect())
     assert sorted(map(tuple, mixing.mix_sources(docs.repartition(5)).collect())) == sorted(map(tuple, rows))
     monkeypatch.setattr(mixing, "GROUP_ROWS", 10)  # several levels of the reduction tree
     check_mix(mixing.mix_sources(docs).collect())
@@ -232,6 +234,17 @@ def test_mix_meets_targets_and_repeats(spark, data_root, odd_docs, monkeypatch):
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_largest_first_keeps_words_and_chances():
+    """The words stay, one document may stay open, and every document is taken as often as its share says."""
+    size, total = np.array([5000, 300, 40, 40, 7, 7, 7, 3, 1, 0]), np.zeros(10)
+    mass = np.where(size > 0, 0.3, 0.0)
+    for seed in range(20_000):
+        out = mixing.round_largest_first(mass, size, seed)
+        assert abs((out - mass) @ size) < 1e-6 and ((out > 0) & (out < 1)).sum() <= 1
+        total += out
+    assert np.allclose(total / 20_000, mass, atol=0.02)
+
+
 def test_targets_reshare_the_excess():
     got = mixing.source_targets({"a": 10, "b": 1000, "c": 1000, None: 0})
     assert got["a"] == 30 and got[None] == 0
