@@ -121,3 +121,22 @@ def exposure_by_nearest_station(practice_areas: DataFrame, boundaries: DataFrame
     return practice_areas.select("organisation_code", "lsoa21cd").join(nearest, "lsoa21cd").select(
         "organisation_code", "pollutant", "year", "month", "station", "distance_km", "mean_concentration"
     )
+
+
+def neighbours_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
+    """All pairs of points at most ``radius_km`` apart, each point with itself too: ``key, other``.
+
+    ``points`` has one row per ``key`` with ``longitude`` and ``latitude``.  Only points
+    in the same or touching cells of a grid are compared.
+    """
+    # A cell is as wide as the straight line between places that far apart.
+    angle = min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2)
+    size = max(2 * math.sin(angle) * (1 + 1e-9), SMALLEST_CELL)
+    cells = ["_x", "_y", "_z"]
+    placed = points.where("longitude is not null and latitude is not null").withColumns(dict(zip(cells, _cell(size))))
+    asked, around = placed, F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    for c in cells:
+        asked = asked.withColumn("_step", F.explode(around)).withColumn(c, F.col(c) + F.col("_step")).drop("_step")
+    here = placed.select(*cells, F.col(key).alias("other"), F.col("longitude").alias("_longitude"), F.col("latitude").alias("_latitude"))
+    distance = great_circle_km(F.col("longitude"), F.col("latitude"), F.col("_longitude"), F.col("_latitude"))
+    return asked.join(here, cells).where(distance <= radius_km).select(key, "other")

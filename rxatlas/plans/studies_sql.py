@@ -15,6 +15,7 @@ from rxatlas.plans.reference_sql import (
     IMD_LSOA_SQL,
     INGEST_PRESCRIBING_EXTRACTS_SQL,
     POSTCODE_KEY,
+    PRACTICE_RATES_SQL,
     REGISTER_SQL,
 )
 
@@ -110,3 +111,43 @@ second AS (
 SELECT first_band, second_band, count(*) AS practices, count(*) / sum(count(*)) OVER (PARTITION BY first_band) AS share
 FROM pairs GROUP BY first_band, second_band
 """
+
+AUDIT_EXTRACTS_SQL = """
+WITH p AS (
+    SELECT *, CASE WHEN regexp_full_match(replace(year_month, '-', ''), '[0-9]{4}(0[1-9]|1[0-2])') THEN replace(year_month, '-', '') END AS period,
+           CASE WHEN regexp_full_match(replace(right(extract_name, 6), '-', ''), '[0-9]{4}(0[1-9]|1[0-2])') THEN right(extract_name, 6) END AS own
+    FROM prescriptions
+), e AS (
+    SELECT extract_name, count(*) AS n_rows, count(*) - count(period) AS unreadable_rows,
+           CASE WHEN any_value(own) IS NOT NULL THEN count(*) FILTER (period < own) END AS late_rows,
+           count(DISTINCT practice_code) AS practices, CAST(sum(items) AS BIGINT) AS items, lag(extract_name) OVER (ORDER BY extract_name) AS before
+    FROM p GROUP BY extract_name
+), once AS (SELECT extract_name, count(*) AS n FROM (SELECT DISTINCT * FROM prescriptions) GROUP BY extract_name)
+SELECT e.extract_name, e.n_rows, e.unreadable_rows, e.late_rows, e.n_rows - once.n AS repeated_rows, e.practices,
+       CASE WHEN e.before IS NOT NULL THEN (
+           SELECT count(*) FROM (SELECT practice_code FROM prescriptions WHERE extract_name = e.before AND practice_code IS NOT NULL
+                                 EXCEPT SELECT practice_code FROM prescriptions WHERE extract_name = e.extract_name)) END AS missing_practices,
+       e.items, e.items / nullif(b.items, 0) - 1 AS items_change
+FROM e JOIN once USING (extract_name) LEFT JOIN e b ON b.extract_name = e.before
+"""
+
+HOTSPOTS_SQL = f"""
+WITH v AS (
+    SELECT r.drug_category, b.lsoa21cd, round(avg(round(r.items_per_1000 * 100))) / 100 AS value
+    FROM ({PRACTICE_RATES_SQL}) r JOIN ({BANDS_SQL}) b ON r.practice_code = b.organisation_code
+    WHERE r.items_per_1000 IS NOT NULL AND b.lsoa21cd IS NOT NULL GROUP BY ALL
+), p AS (SELECT v.*, a.lon, a.lat FROM v JOIN (SELECT DISTINCT * FROM ({AREA_POINTS_SQL})) a USING (lsoa21cd)),
+t AS (SELECT drug_category, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s, min(value) = max(value) AS flat FROM p GROUP BY drug_category),
+k AS (
+    SELECT a.drug_category, a.lsoa21cd, a.value, count(*) AS neighbours, avg(b.value) AS neighbour_mean
+    FROM p a JOIN p b ON a.drug_category = b.drug_category
+        AND 2 * 6371.0 * asin(sqrt(power(sin(radians(b.lat - a.lat) / 2), 2)
+            + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(b.lon - a.lon) / 2), 2))) <= 20
+    GROUP BY ALL
+), z AS (
+    SELECT k.*, CASE WHEN neighbours < n AND NOT flat
+                     THEN (neighbour_mean - m) * neighbours / (s * sqrt(neighbours * (n - neighbours) / (n - 1))) END AS z_score
+    FROM k JOIN t USING (drug_category)
+)
+SELECT *, coalesce(z_score > 2, false) AS hot_spot FROM z
+"""

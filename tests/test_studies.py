@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxatlas.operators import gaps, geography, releases, stats
+from rxatlas.operators import audit, gaps, geography, hotspots, releases, resampling, stats
 from rxatlas.plans import refresh, studies, studies_sql, study_jobs
 from rxatlas.plans.inputs import Inputs
 from rxatlas.sources import extracts
@@ -26,6 +26,8 @@ SQL = {
     "linkage_gaps": studies_sql.LINKAGE_GAPS_SQL,
     "disparity_drivers": studies_sql.DISPARITY_DRIVERS_SQL,
     "practice_rank_stability": studies_sql.BAND_CHANGES_SQL,
+    "audit_extracts": studies_sql.AUDIT_EXTRACTS_SQL,
+    "prescribing_hotspots": studies_sql.HOTSPOTS_SQL,
 }
 
 
@@ -292,3 +294,58 @@ def test_later_labels_change_no_expectation(spark, tmp_path):
     assert score_new_months(spark, df, 2026, 1, f"{tmp_path}/3", trees=2).count() == 0
     with pytest.raises(ValueError, match="before 2024-05"):
         score_new_months(spark, df, 2024, 5, f"{tmp_path}/4")
+
+
+# --- audit of extracts ---------------------------------------------------------------------
+
+
+def test_audit_of_odd_extracts(spark):
+    rows = [
+        ("E_202501", "202501", "A", 4), ("E_202501", "2025-01", "A", 4), ("E_202501", "202412", "B", None), ("E_202501", "202501", "A", 4),
+        ("E_202502", "202513", "A", 0), ("E_202502", None, None, 0), ("E_202502", "202502\n", "C", 0),
+        ("latest", "202502", "C", 7), (None, "202502", "D", 1), (None, "202502", None, 1),
+    ]
+    df = spark.createDataFrame(rows, "extract_name string, year_month string, practice_code string, items long")
+    assert {tuple(r) for r in audit.audit_extracts(df).collect()} == {
+        ("E_202501", 4, 0, 1, 1, 2, None, 8 + 4, None), ("E_202502", 3, 3, 0, 0, 2, 1, 0, -1.0),
+        ("latest", 1, 0, None, 0, 1, 1, 7, None), (None, 2, 0, None, 0, 1, None, 2, None),
+    }
+    assert audit.audit_extracts(df.limit(0)).count() == 0
+
+
+# --- hot spots and confidence -----------------------------------------------------------------
+
+
+def test_neighbours_match_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    places = [(i, float(x), float(y)) for i, (x, y) in enumerate(draw.uniform((-0.6, 52.0), (0.6, 53.0), (150, 2)))]
+    places += [(200, 179.99, 0.0), (201, -179.99, 0.0), (202, 10.0, 90.0), (203, -120.0, 89.95), (204, None, 1.0)]
+    df = spark.createDataFrame(places, "id long, longitude double, latitude double")
+    got = {tuple(r) for r in geography.neighbours_within(df, "id", 20.0).collect()}
+
+    def km(a, b):
+        (_, x, y), (_, u, v) = a, b
+        x, y, u, v = map(math.radians, (x, y, u, v))
+        return 6371.0 * 2 * math.asin(math.sqrt(math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2))
+
+    assert got == {(a[0], b[0]) for a in places[:-1] for b in places[:-1] if km(a, b) <= 20}
+
+
+@pytest.mark.parametrize("block", [2000, 7])
+def test_interval_matches_plain_draws(spark, monkeypatch, block):
+    """Made-up rates of 30 and 25 practices; the blocks they are dealt to change nothing but the draws."""
+    monkeypatch.setattr(resampling, "BLOCK_PRACTICES", block)
+    draw = np.random.default_rng(8)
+    practices = [(f"P{i}", 1 if i < 30 else 5) for i in range(55)]
+    rows = [("c", p, round(float(draw.gamma(4, 10 + 5 * (b == 1))), 2)) for p, b in practices for _ in range(int(draw.integers(1, 6)))]
+    rates = spark.createDataFrame([*rows, ("c", "P1", None), ("zero", "P1", 1.0), ("zero", "P40", 0.0), ("one", "P1", 1.0)], "drug_category string, practice_code string, items_per_1000 double")
+    bands = spark.createDataFrame([*[(p, 1.0, b) for p, b in practices], ("P99", None, 1)], "organisation_code string, imd19 double, imd_quintile int")
+    (got,) = resampling.disparity_confidence(rates, bands).collect()
+    own = [np.array([(sum(r[2] for r in rows if r[1] == p), sum(r[1] == p for r in rows)) for p, b in practices if b == band]) for band in (1, 5)]
+    sums = [o[draw.integers(0, len(o), (40_000, len(o)))].sum(1) for o in own]
+    ratios = (sums[0][:, 0] / sums[0][:, 1]) / (sums[1][:, 0] / sums[1][:, 1])
+    whole = [o.sum(0) for o in own]
+    assert (got.practices_band1, got.practices_band5) == (30, 25)
+    assert math.isclose(got.ratio, whole[0][0] / whole[0][1] / (whole[1][0] / whole[1][1]))
+    assert 0.01 < (ratios < got.lower).mean() < 0.04 and 0.96 < (ratios < got.upper).mean() < 0.99
+    assert resampling.disparity_confidence(rates, bands).collect() == [got]
