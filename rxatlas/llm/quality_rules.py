@@ -2,29 +2,23 @@
 
 Besides counts of words, symbols and repetitions, a document's character
 classes and words (each common word, and all others together) are compared with
-the profile of each language by the Jensen-Shannon distance.  A document far from every profile is rejected, unless
-it is too short for its histogram to mean anything.  All of it is Spark SQL.
+the profile of each language by the Jensen-Shannon distance.  Common words are
+learned from the documents of each language.  A document far from every profile
+is rejected, unless it is too short for its histogram to mean anything.  All of
+it is Spark SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxatlas.llm.common import SPACES, stored
 
-# The most frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to a in is that for it was with "
-    "der die und den von zu das mit sich des auf ist "
-    "de la le et les en un du une que est pour "
-    "el y los se las del con por no su para es"
-).split()
-# Marks that stand for the common words while they are counted; none of them is a letter of a pattern.
-MARKS = [chr(0x4E00 + i) for i in range(len(COMMON_WORDS))]
 SYMBOLS = r"[#*$%&|<>]+"
 CHARACTER_CLASSES = (r"\p{Lu}+", r"[0-9]+", r"[.,;:'\"()-]+", r"[!?]+")
 
+COMMON_WORDS = 12  # of each language
 MIN_WORDS = 50
 MIN_CHARACTERS = 200  # below, character classes are not judged
 MIN_PROFILE_WORDS = 200  # below, the shares of common words are not judged
@@ -74,17 +68,32 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def rule_counts(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every document: the only pass over the texts.
+def common_words(docs: DataFrame, each: int = COMMON_WORDS) -> list[str]:
+    """The words that most documents of a language have, ``each`` for every language.
+
+    Words without a letter do not count; ties go to the smaller word.  Counting
+    documents keeps one long text from deciding what is common.
+    """
+    own = F.array_distinct(F.split("text", SPACES))
+    words = docs.where("lang is not null").select("lang", F.explode(own).alias("word")).where(F.col("word").rlike(r"\p{L}"))
+    most = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    found = words.groupBy("lang", "word").count().withColumn("place", F.row_number().over(most)).where(F.col("place") <= each)
+    return sorted(r["word"] for r in found.select("word").distinct().collect())
+
+
+def rule_counts(docs: DataFrame, words: list[str]) -> DataFrame:
+    """Counts and histograms of every document.
 
     Returns ``doc_id, lang``, the counts of :func:`judge_quality` and the
-    histograms ``characters`` and ``common``.
+    histograms ``classes`` of characters and ``common`` of ``words``.
     """
+    words = words or [""]  # no text has the empty word
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     # Common words as marks, in one string whose characters are then counted by mark.
-    marks = F.create_map(*[F.lit(x) for pair in zip(COMMON_WORDS, MARKS) for x in pair])
-    common = F.filter("words", lambda w: w.isin(COMMON_WORDS))
+    letters = [chr(0x4E00 + i) for i in range(len(words))]
+    marks = F.create_map(*[F.lit(x) for pair in zip(words, letters) for x in pair])
+    common = F.filter("words", lambda w: w.isin(words))
     return (
         docs.select(F.col("doc_id").cast("long"), "lang", text.alias("text"))
         .withColumn("words", F.array_remove(F.split("text", SPACES), ""))
@@ -99,7 +108,7 @@ def rule_counts(docs: DataFrame) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("words")).alias("n_repeat_words"),
             F.array(*[_matched(F.col("text"), p) for p in CHARACTER_CLASSES]).alias("classes"),
-            F.array(*[F.length("marked") - F.length(F.replace("marked", F.lit(m), F.lit(""))) for m in MARKS]).alias("common"),
+            F.transform(F.lit(letters), lambda m: F.length("marked") - F.length(F.replace("marked", m, F.lit("")))).alias("common"),
         )
         .withColumn("classes", F.concat(F.col("classes"), F.array(F.col("n_symbols").cast("int"))))
     )
@@ -113,13 +122,13 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda c: c / F.greatest(total, F.lit(1)))
 
 
-def _distance(p: Column, q: list[float]) -> Column:
+def _distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two distributions."""
 
     def part(a: Column, b: Column) -> Column:
         return F.when(a > 0, a * F.log2(a * 2 / (a + b))).otherwise(0.0)
 
-    halves = F.zip_with(p, F.array(*map(F.lit, q)), lambda a, b: part(a, b) + part(b, a))
+    halves = F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))
     return F.sqrt(F.greatest(_total(halves) / 2, F.lit(0.0)))
 
 
@@ -132,17 +141,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed`` (too short, or mostly repeated), the distances to the
     nearest language profile (null where the text is too short to judge) and
     ``kept``.  Profiles are mean histograms over all documents of each language,
-    one small row for each language on the driver.  A language without common
+    one small row for each language on the driver, as are its common words.  A language without common
     words gives no word profile, and its own documents are not judged by their words.
     """
-    counts = stored(rule_counts(docs), "quality-counts")
+    words = common_words(docs)
+    counts = stored(rule_counts(docs, words), "quality-counts")
     letters = F.greatest(F.col("word_chars") - _total(F.col("classes").cast("array<double>")), F.lit(0.0))
     total = F.col("word_chars").cast("double")
     shares = counts.withColumn("characters", _shares(F.concat(F.col("classes").cast("array<double>"), F.array(letters)), total))
     others = F.col("n_words") - _total(F.col("common").cast("array<double>"))
     shares = shares.withColumn("common", _shares(F.concat(F.col("common").cast("array<double>"), F.array(others)), F.col("n_words")))
     judged_characters, judged_common = total >= MIN_CHARACTERS, F.col("n_words") >= MIN_PROFILE_WORDS
-    wide, many = len(CHARACTER_CLASSES) + 2, len(COMMON_WORDS) + 1
+    wide, many = len(CHARACTER_CLASSES) + 2, max(len(words), 1) + 1
     profiles = (
         shares.where(F.col("lang").isNotNull())
         .groupBy("lang")
@@ -156,17 +166,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     known = [r for r in profiles if r[f"w{many - 1}"] is not None and r[f"w{many - 1}"] <= MAX_OTHER_WORDS]
     judged_common &= F.col("lang").isNull() | F.col("lang").isin([r["lang"] for r in known])
 
-    def nearest(rows: list[Row], column: str, letter: str, n: int) -> Column:
-        found = [_distance(F.col(column), [float(r[f"{letter}{i}"]) for i in range(n)]) for r in rows if r[f"{letter}0"] is not None]
-        return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
+    def nearest(column: str, found: list[list[float]]) -> Column:
+        """Distance to the nearest of the ``found`` profiles, null if there is none."""
+        return F.array_min(F.transform(F.lit(found), lambda q: _distance(F.col(column), q))) if found else F.lit(None).cast("double")
 
+    by_characters = [[float(r[f"c{i}"]) for i in range(wide)] for r in profiles if r["c0"] is not None]
+    by_words = [[float(r[f"w{i}"]) for i in range(many)] for r in known]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE) | (
         F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
     )
     return (
-        shares.withColumn("character_distance", F.when(judged_characters, nearest(profiles, "characters", "c", wide)))
-        .withColumn("word_distance", F.when(judged_common, nearest(known, "common", "w", many)))
+        shares.withColumn("character_distance", F.when(judged_characters, nearest("characters", by_characters)))
+        .withColumn("word_distance", F.when(judged_common, nearest("common", by_words)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & ~far)
         .select(

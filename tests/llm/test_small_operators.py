@@ -290,10 +290,10 @@ def test_rules_keep_good_documents(spark, data_root):
 
 def test_long_texts_without_common_words_are_rejected(spark):
     """Made-up texts: two words in five are common ones, or none is."""
-    draw = np.random.default_rng(3)
+    draw, common = np.random.default_rng(3), "the of and to a in is that for it was with".split()
 
     def text(share, n):
-        return " ".join(str(draw.choice(quality_rules.COMMON_WORDS[:12])) if draw.random() < share else f"w{'abcdefgh'[i % 8]}{'x' * (i // 8 % 9)}{'y' * (i // 72)}" for i in range(n))
+        return " ".join(str(draw.choice(common)) if draw.random() < share else f"w{'abcdefgh'[i % 8]}{'x' * (i // 8 % 9)}{'y' * (i // 72)}" for i in range(n))
 
     rows = [(i, text(0.4, 300), "en") for i in range(30)] + [(30, text(0, 300), "en"), (31, text(0, 100), "en")]
     judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
@@ -350,7 +350,15 @@ def test_language_model_defined_on_odd_rows(spark, odd_docs):
 def test_repeated_words_of_a_text_of_millions_of_words(spark):
     text = " ".join([*(f"w{i}" for i in range(4_200_000)), "w0 w1 w2"])
     docs = spark.createDataFrame([(1, text, None, None, 1)], DOCUMENTS)
-    assert quality_rules.rule_counts(docs).first().n_repeat_words == 6
+    assert quality_rules.rule_counts(docs, []).first().n_repeat_words == 6
+
+
+def test_common_words_come_from_most_documents_of_a_language(spark):
+    """Made-up texts: one document repeats a word of its own a thousand times."""
+    rows = [(i, f"się w domu {i} | nie", "pl") for i in range(9)] + [(10, "zzz " * 1000, "pl"), (11, "the house", "en"), (12, "the | end", "en"), (13, "none", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality_rules.common_words(docs, 4) == sorted(["się", "w", "domu", "nie", "the", "end", "house"])
+    assert quality_rules.common_words(docs, 1) == ["domu", "the"]
 
 
 def test_a_language_without_common_words_hides_no_junk(spark):
