@@ -26,6 +26,7 @@ BUILT_TABLES = (
     "gp_practices",
     "practice_imd",
     "atlas_monthly",
+    "practice_exposure",
 )
 
 
@@ -35,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         "ingest-extracts", "area-deprivation", "air-quality", "register", "bands",
         "atlas", "proxy-atlas", "analyse", "train", "explain", "publish", "refresh",
         "land-files", "registered-atlas", "station-exposure", "linkage-gaps", "compare-releases", "score-months",
+        "audit-extracts", "hotspots", "disparity-confidence", "lagged-exposure",
     ])
     p.add_argument("--data", help="folder of landed input tables (one Parquet dataset each)")
     p.add_argument("--out", required=True, help="root folder of the built tables")
@@ -54,6 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--min-rows", type=int, default=50)
     p.add_argument("--run", default="refresh", help="name of a refresh; one that was stopped goes on under its name")
     p.add_argument("--first-month", default="2025-11", help="first month to score, as YYYY-MM")
+    p.add_argument("--radius", type=float, default=20.0, help="how far neighbouring areas are apart at most, in km")
+    p.add_argument("--threshold", type=float, default=2.0, help="score from which an area is a hot spot")
+    p.add_argument("--draws", type=int, default=2000, help="draws behind a confidence interval")
+    p.add_argument("--seed", type=int, default=1)
+    p.add_argument("--lags", default="0,1,2,3", help="months between air and prescribing, comma-separated")
     p.add_argument("--master", default=None)
     return p
 
@@ -119,6 +126,14 @@ def main(argv: list[str] | None = None) -> int:
         report = study_jobs.score_months(
             spark, year, month, args.model, args.out, trees=args.trees, depth=args.depth, rate=args.rate
         )
+    elif args.step == "audit-extracts":
+        report = study_jobs.audit_extracts(spark, t.prescriptions, args.out)
+    elif args.step == "hotspots":
+        report = study_jobs.find_hotspots(spark, args.out, args.radius, args.threshold)
+    elif args.step == "disparity-confidence":
+        report = study_jobs.bound_disparity(spark, args.out, args.draws, args.seed)
+    elif args.step == "lagged-exposure":
+        report = study_jobs.measure_lagged_effects(spark, args.out, [int(x) for x in args.lags.split(",")])
     elif args.step == "register":
         report = jobs.build_practice_register(spark, args.out, args.csv or f"{args.out}/gp_practices_csv")
     elif args.step == "bands":

@@ -13,7 +13,7 @@ from rxatlas.session import materialize
 def area_values(rates: DataFrame, practice_areas: DataFrame) -> DataFrame:
     """Mean rate per drug category and area of the practices: ``drug_category, lsoa21cd, value``."""
     placed = practice_areas.where("lsoa21cd is not null").select(F.col("organisation_code").alias("practice_code"), "lsoa21cd")
-    rows = rates.where("items_per_1000 is not null").join(placed, "practice_code")
+    rows = rates.where("items_per_1000 is not null").select("practice_code", "drug_category", "items_per_1000").join(placed, "practice_code")
     return rows.groupBy("drug_category", "lsoa21cd").agg(rounded_mean(F.col("items_per_1000"), 2).alias("value"))
 
 

@@ -58,7 +58,8 @@ def disparity_confidence(rates: DataFrame, bands: DataFrame, draws: int = 2000,
     ranked = bands.where(F.col("imd19").isNotNull() & F.col("imd_quintile").isin(low, high))
     ranked = ranked.select(F.col("organisation_code").alias("practice_code"), F.col("imd_quintile").cast("int").alias("band"))
     cents = F.rint(F.col("items_per_1000") * 100).cast("long")
-    rows = rates.where("items_per_1000 is not null").join(ranked, "practice_code").groupBy("drug_category", "band", "practice_code")
+    known = rates.where("items_per_1000 is not null").select("practice_code", "drug_category", "items_per_1000")
+    rows = known.join(ranked, "practice_code").groupBy("drug_category", "band", "practice_code")
     rows = materialize(rows.agg(F.sum(cents).alias("cents"), F.count(F.lit(1)).alias("rows")))
 
     def ratio(of: DataFrame, by: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxatlas.operators import gaps, geography, ml, prepare, releases, stats
+from rxatlas.operators import audit, gaps, geography, hotspots, ml, panel, prepare, releases, resampling, stats
 from rxatlas.plans.jobs import _counts, _require
 from rxatlas.plans.models import score_new_months
 from rxatlas.sources.extracts import land_extract_files, read_landed
@@ -72,3 +72,38 @@ def score_months(spark: SparkSession, year: int, month: int, model_path: str, ou
     scored = replace_table(spark, score_new_months(spark, rows, year, month, model_path, **params), "excess_prescribing", out_root)
     logs = scored.select(F.log1p("rate").alias("label"), F.log1p("expected_rate").alias("prediction"))
     return ml.regression_metrics(logs).first().asDict()
+
+
+def audit_extracts(spark: SparkSession, raw: DataFrame, out_root: str) -> dict:
+    """Write ``extract_audit``, ``missing_practices`` and the rows themselves.
+
+    Rows without a readable period go to ``prescribing_quarantine``, all others
+    unchanged to ``prescribing_checked``.
+    """
+    readable = audit.readable_period(F.col("year_month")).isNotNull()
+    checked = replace_table(spark, raw.where(readable), "prescribing_checked", out_root)
+    held = replace_table(spark, raw.where(~readable), "prescribing_quarantine", out_root)
+    missing = replace_table(spark, audit.missing_practices(audit.extract_practices(raw)), "missing_practices", out_root)
+    extracts = replace_table(spark, audit.audit_extracts(raw), "extract_audit", out_root)
+    return {"extracts": extracts.count(), "checked": checked.count(), "quarantined": held.count(), "missing_practices": missing.count()}
+
+
+def find_hotspots(spark: SparkSession, out_root: str, radius_km: float = 20.0, threshold: float = 2.0) -> dict:
+    """Write ``prescribing_hotspots``; report the number of hot spots per drug category."""
+    values = hotspots.area_values(_require(spark, "atlas_monthly"), _require(spark, "practice_imd"))
+    found = hotspots.hot_spots(values, _require(spark, "boundaries"), radius_km, threshold)
+    found = replace_table(spark, found, "prescribing_hotspots", out_root)
+    return {r["drug_category"]: r["n"] for r in found.groupBy("drug_category").agg(F.count_if("hot_spot").alias("n")).collect()}
+
+
+def bound_disparity(spark: SparkSession, out_root: str, draws: int = 2000, seed: int = 1) -> dict:
+    """Write ``disparity_confidence``; report each category's interval."""
+    found = resampling.disparity_confidence(_require(spark, "atlas_monthly"), _require(spark, "practice_imd"), draws, seed)
+    found = replace_table(spark, found, "disparity_confidence", out_root)
+    return {r["drug_category"]: [r["lower"], r["upper"]] for r in found.collect()}
+
+
+def measure_lagged_effects(spark: SparkSession, out_root: str, lags: Sequence[int] = (0, 1, 2, 3)) -> dict:
+    """Write ``lagged_exposure_effect`` from the atlas and each practice's nearest station (``practice_exposure``)."""
+    air = _require(spark, "practice_exposure").where("pollutant = 'NO2'")
+    return _counts(replace_table(spark, panel.lagged_effects(_require(spark, "atlas_monthly"), air, lags), "lagged_exposure_effect", out_root))

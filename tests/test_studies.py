@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxatlas.operators import audit, gaps, geography, hotspots, releases, resampling, stats
+from rxatlas.operators import audit, gaps, geography, panel, releases, resampling, stats
 from rxatlas.plans import refresh, studies, studies_sql, study_jobs
 from rxatlas.plans.inputs import Inputs
 from rxatlas.sources import extracts
@@ -349,3 +349,57 @@ def test_interval_matches_plain_draws(spark, monkeypatch, block):
     assert math.isclose(got.ratio, whole[0][0] / whole[0][1] / (whole[1][0] / whole[1][1]))
     assert 0.01 < (ratios < got.lower).mean() < 0.04 and 0.96 < (ratios < got.upper).mean() < 0.99
     assert resampling.disparity_confidence(rates, bands).collect() == [got]
+
+
+# --- lagged effects ------------------------------------------------------------------------------
+
+
+def test_lagged_effects_match_dummy_variables(spark):
+    """Made-up months of nine practices with gaps, across a year's end."""
+    draw = np.random.default_rng(4)
+    months = [(2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3)]
+    air = {(f"P{p}", y, m): float(draw.uniform(5, 40)) for p in range(9) for y, m in months if draw.random() < 0.9}
+    rates = [("c", f"P{p}", y, m, float(draw.uniform(0, 9))) for p in range(9) for y, m in months if draw.random() < 0.9]
+    rates += [("none", "P99", 2025, 1, 1.0), ("single", "P1", 2025, 1, 1.0), ("single", "P1", 2025, 2, 3.0), ("c", "P1", 2025, 4, None)]
+    table = spark.createDataFrame(rates, "drug_category string, practice_code string, year int, month int, items_per_1000 double")
+    exposure = spark.createDataFrame([(*k, v) for k, v in air.items()], "organisation_code string, year int, month int, mean_concentration double")
+    got = {(r.drug_category, r.lag_months): r for r in panel.lagged_effects(table, exposure).collect()}
+    assert len(got) == 12 and all(got[c, lag].effect is None and got[c, lag].std_error is None for c in ("none", "single") for lag in range(4))
+    assert got["none", 0].n == 0
+    for lag in (0, 1, 2):
+        rows = [(p, y * 12 + m, air[at], r) for _, p, y, m, r in rates[:-4] if (at := (p, (y * 12 + m - 1 - lag) // 12, (m - 1 - lag) % 12 + 1)) in air]
+        dummies = [[float(r[i] == v) for r in rows] for i in (0, 1) for v in sorted({r[i] for r in rows})]
+        x, y = np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
+        design = np.array([x, *dummies]).T
+        fit = np.linalg.lstsq(design, y, rcond=None)[0]
+        rest = x - design[:, 1:] @ np.linalg.lstsq(design[:, 1:], x, rcond=None)[0]
+        names = sorted({r[0] for r in rows})
+        scores = [sum(a * b for a, b, r in zip(rest, y - design @ fit, rows) if r[0] == p) for p in names]
+        error = math.sqrt(sum(s * s for s in scores) * len(names) / (len(names) - 1)) / (rest @ rest)
+        own = got["c", lag]
+        assert own.n == len(rows) and math.isclose(own.effect, fit[0], rel_tol=1e-6) and math.isclose(own.std_error, error, rel_tol=1e-6)
+    # A constant of one practice or one month changes no effect.
+    moved = table.withColumn("items_per_1000", F.col("items_per_1000") + F.when(F.col("practice_code") == "P2", 50).otherwise(0) + F.when(F.col("month") == 1, 9).otherwise(0))
+    for r in panel.lagged_effects(moved, exposure).collect():
+        assert r.effect is None or math.isclose(r.effect, got[r.drug_category, r.lag_months].effect, rel_tol=1e-6, abs_tol=1e-9)
+    assert panel.lagged_effects(table.limit(0), exposure).count() == 0
+
+
+# --- jobs ----------------------------------------------------------------------------------------
+
+
+def test_jobs_of_audit_hotspots_and_effects(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    t = Inputs(spark, folder)
+    report = study_jobs.audit_extracts(spark, t.prescriptions, f"{tmp_path}/out")
+    assert report["checked"] + report["quarantined"] == t.prescriptions.count()
+    assert spark.table("prescribing_checked").columns == t.prescriptions.columns
+    for name, df in (("atlas_monthly", studies._atlas(t)), ("practice_imd", studies._bands(t)), ("boundaries", t.area_boundaries), ("air_quality_monthly", studies._air(t))):
+        replace_table(spark, df, name, f"{tmp_path}/out")
+    study_jobs.locate_exposure(spark, t.station_sites, f"{tmp_path}/out")
+    study_jobs.find_hotspots(spark, f"{tmp_path}/out")
+    study_jobs.bound_disparity(spark, f"{tmp_path}/out", draws=20)
+    study_jobs.measure_lagged_effects(spark, f"{tmp_path}/out")
+    for name in ("prescribing_hotspots", "disparity_confidence", "lagged_exposure_effect"):
+        own = getattr(studies, name)(spark, folder)
+        assert spark.table(name).columns == own.columns and spark.table(name).count() == own.count()
