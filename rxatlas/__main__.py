@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         "ingest-extracts", "area-deprivation", "air-quality", "register", "bands",
         "atlas", "proxy-atlas", "analyse", "train", "explain", "publish", "refresh",
         "land-files", "registered-atlas", "station-exposure", "linkage-gaps", "compare-releases", "score-months",
-        "audit-extracts", "hotspots", "disparity-confidence", "lagged-exposure",
+        "audit-extracts", "hotspots", "disparity-confidence", "lagged-exposure", "apply-reissues", "compare-regions",
     ])
     p.add_argument("--data", help="folder of landed input tables (one Parquet dataset each)")
     p.add_argument("--out", required=True, help="root folder of the built tables")
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--run", default="refresh", help="name of a refresh; one that was stopped goes on under its name")
     p.add_argument("--first-month", default="2025-11", help="first month to score, as YYYY-MM")
     p.add_argument("--radius", type=float, default=20.0, help="how far neighbouring areas are apart at most, in km")
-    p.add_argument("--threshold", type=float, default=2.0, help="score from which an area is a hot spot")
+    p.add_argument("--threshold", type=float, default=2.0, help="score from which an area is a hot spot or a practice an outlier")
     p.add_argument("--draws", type=int, default=2000, help="draws behind a confidence interval")
     p.add_argument("--seed", type=int, default=1)
     p.add_argument("--lags", default="0,1,2,3", help="months between air and prescribing, comma-separated")
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     for name in BUILT_TABLES:
         register_latest(spark, args.out, name)
     t = Inputs(spark, args.data) if args.data else None
-    if args.step == "ingest-extracts":
+    if args.step in ("ingest-extracts", "apply-reissues"):
         if args.extract_dir:
             from rxatlas.functions.codes import sanitize_name
             from rxatlas.sources.extracts import read_extract_columns
@@ -84,9 +84,11 @@ def main(argv: list[str] | None = None) -> int:
             def reader(name, _loc):
                 return raw.where(F.col("extract_name") == name)
 
-        report = jobs.ingest_prescribing(
-            spark, t.extract_resources, reader, args.landing, args.out, args.keywords.split(","), args.extracts
-        )
+        common = (spark, t.extract_resources, reader, args.landing, args.out, args.keywords.split(","))
+        if args.step == "apply-reissues":
+            report = study_jobs.apply_reissued_extracts(*common)
+        else:
+            report = jobs.ingest_prescribing(*common, args.extracts)
     elif args.step == "area-deprivation":
         from rxatlas.sources.features import read_boundaries, read_feature_records
 
@@ -134,6 +136,8 @@ def main(argv: list[str] | None = None) -> int:
         report = study_jobs.bound_disparity(spark, args.out, args.draws, args.seed)
     elif args.step == "lagged-exposure":
         report = study_jobs.measure_lagged_effects(spark, args.out, [int(x) for x in args.lags.split(",")])
+    elif args.step == "compare-regions":
+        report = study_jobs.compare_regions(spark, args.out, threshold=args.threshold)
     elif args.step == "register":
         report = jobs.build_practice_register(spark, args.out, args.csv or f"{args.out}/gp_practices_csv")
     elif args.step == "bands":

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxatlas.session import materialize
+
 
 def global_positions(
     df: DataFrame, order: list[Column], out: str = "_pos", partitions: int | None = None, weight: str | None = None
@@ -22,8 +24,6 @@ def global_positions(
     per partition.  With ``weight``, a column of counts, each row stands for as many
     equal rows and gets the position of the last of them.
     """
-    from rxatlas.session import materialize
-
     # Without a number, adaptive execution joins small neighbouring partitions, which keeps their order.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
@@ -72,33 +72,46 @@ def ntile_bands(
     return positioned.withColumn(out, equal_count_band(F.col("_pos"), total, n)).drop("_pos")
 
 
-def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> DataFrame:
-    """One row per distinct value with its exact quantile band.
+def _quantile_band(below: Column, last: Column, q: int) -> Column:
+    """Band of a value with ``below`` smaller ones among ``last + 1`` values.
 
     A value v lies above the interpolated edge k exactly when more than
-    floor(k * (n - 1) / q) values are below v, so the band is computed from
-    integer counts and never from rounded interpolations.  Edges k and k + 1 are
-    equal exactly when the copies of one value reach from the last place at or
-    before the one to the first place at or after the other.
+    floor(k * last / q) values are below v, so the band is computed from
+    integer counts and never from rounded interpolations.
+    """
+    band: Column = F.lit(1)
+    for k in range(1, q):
+        band = band + F.when(below > F.floor(F.lit(k) * last / q), 1).otherwise(0)
+    return band.cast("int")
+
+
+def _spans_edges(below: Column, upto: Column, last: Column, q: int) -> Column:
+    """Whether the copies of one value, at places ``below`` to ``upto - 1``, make two edges equal.
+
+    Edges k and k + 1 are equal exactly when the copies reach from the last place
+    at or before the one to the first place at or after the other.
     """
+    spans = F.lit(False)
+    for k in range(1, q - 1):
+        spans = spans | ((below <= F.floor(F.lit(k) * last / q)) & (F.ceil(F.lit(k + 1) * last / q) < upto))
+    return spans
+
+
+def _band_table(values: DataFrame, column: str, q: int, check_edges: bool) -> DataFrame:
+    """One row per distinct value with its exact quantile band."""
     counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("_cnt"))
     total = values.agg(F.count(F.lit(1))).scalar()
     ranked = global_positions(counts, [F.col(column)], "_upto", weight="_cnt")
     ranked = ranked.withColumn("_below", F.col("_upto") - F.col("_cnt")).withColumn("_last", total - 1)
-    band: Column = F.lit(1)
-    for k in range(1, q):
-        band = band + F.when(F.col("_below") > F.floor(F.lit(k) * F.col("_last") / q), 1).otherwise(0)
+    band = _quantile_band(F.col("_below"), F.col("_last"), q)
     if check_edges:
-        spans = F.lit(False)
-        for k in range(1, q - 1):
-            first, last = F.floor(F.lit(k) * F.col("_last") / q), F.ceil(F.lit(k + 1) * F.col("_last") / q)
-            spans = spans | ((F.col("_below") <= first) & (last < F.col("_upto")))
+        spans = _spans_edges(F.col("_below"), F.col("_upto"), F.col("_last"), q)
         duplicate = ranked.select(spans.alias("_spans")).agg(F.max("_spans")).scalar()
         band = F.when(
             F.coalesce(duplicate, F.lit(False)),
             F.raise_error(F.lit(f"quantile bands: bin edges of {column} are not unique")),
         ).otherwise(band)
-    return ranked.select(column, band.cast("int").alias("_band"))
+    return ranked.select(column, band.alias("_band"))
 
 
 def quantile_bands(
@@ -120,6 +133,28 @@ def quantile_bands(
     return joined.withColumn(out, F.coalesce(F.col("_band"), F.lit(default)).cast("int")).drop("_band")
 
 
+def grouped_quantile_bands(df: DataFrame, by: str, column: str = "imd19", q: int = 5, out: str = "imd_quintile") -> DataFrame:
+    """Quantile bands within each group of ``by``; NULL is a group of its own.
+
+    Rows without a value have no band, nor have groups with equal edges between
+    bands.  All groups are put in order together, so none is held by one task.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(by).alias("_group"), F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = materialize(global_positions(counts, [F.col("_group"), F.col("_value")], "_upto", weight="_cnt"))
+    groups = ranked.groupBy(F.col("_group").alias("_own")).agg(
+        F.min(F.col("_upto") - F.col("_cnt")).alias("_before"), (F.sum("_cnt") - 1).alias("_last")
+    )
+    upto = F.col("_upto") - F.col("_before")
+    placed = ranked.join(groups, F.col("_group").eqNullSafe(F.col("_own"))).select(
+        "_group", "_value", "_last", upto.alias("_upto"), (upto - F.col("_cnt")).alias("_below")
+    )
+    spans = _spans_edges(F.col("_below"), F.col("_upto"), F.col("_last"), q)
+    equal = placed.where(spans).select(F.col("_group").alias("_own")).distinct()
+    usable = placed.join(equal, F.col("_group").eqNullSafe(F.col("_own")), "left_anti")
+    bands = usable.select("_group", "_value", _quantile_band(F.col("_below"), F.col("_last"), q).alias(out))
+    return df.join(bands, F.col(by).eqNullSafe(F.col("_group")) & (F.col(column) == F.col("_value")), "left").drop("_group", "_value")
+
+
 def approx_quantile_bands(
     df: DataFrame,
     column: str = "imd19",

@@ -151,3 +151,37 @@ k AS (
 )
 SELECT *, coalesce(z_score > 2, false) AS hot_spot FROM z
 """
+
+# All figures but the p-value, which SQL has no function for.
+REGION_COMPARISON_SQL = f"""
+WITH p AS (SELECT organisation_code AS practice_code, icb_code, b.imd19 FROM ({REGISTER_SQL}) r JOIN ({BANDS_SQL}) b USING (organisation_code)),
+edges AS (
+    SELECT icb_code, len(list_distinct(quantile_cont(imd19, [0.2, 0.4, 0.6, 0.8]))) = 4 AS apart, count(*) AS n
+    FROM p WHERE imd19 IS NOT NULL GROUP BY icb_code
+), placed AS (SELECT *, rank() OVER (PARTITION BY icb_code ORDER BY imd19) - 1 AS below FROM p WHERE imd19 IS NOT NULL),
+banded AS (
+    SELECT practice_code, CASE WHEN apart THEN 1 + (below > (n - 1) // 5)::INT + (below > 2 * (n - 1) // 5)::INT
+                                    + (below > 3 * (n - 1) // 5)::INT + (below > 4 * (n - 1) // 5)::INT END AS band
+    FROM placed JOIN edges ON placed.icb_code IS NOT DISTINCT FROM edges.icb_code
+), m AS (
+    SELECT p.*, band, drug_category, round(items_per_1000 * 100) AS rate
+    FROM ({PRACTICE_RATES_SQL}) r JOIN p USING (practice_code) LEFT JOIN banded USING (practice_code)
+), means AS (
+    SELECT icb_code, drug_category, avg(rate) FILTER (band = 1) AS lo, avg(rate) FILTER (band = 5) AS hi FROM m GROUP BY ALL
+), points AS (
+    SELECT icb_code, drug_category, practice_code, imd19, avg(rate) AS rate FROM m WHERE imd19 IS NOT NULL GROUP BY ALL HAVING avg(rate) IS NOT NULL
+), ranks AS (
+    SELECT *, rank() OVER (PARTITION BY icb_code, drug_category ORDER BY imd19) + count(*) OVER (PARTITION BY icb_code, drug_category, imd19) / 2 AS rx,
+           rank() OVER (PARTITION BY icb_code, drug_category ORDER BY rate) + count(*) OVER (PARTITION BY icb_code, drug_category, rate) / 2 AS ry,
+           avg(rate) OVER g + 2 * stddev_samp(rate) OVER g AS high
+    FROM points WINDOW g AS (PARTITION BY icb_code, drug_category)
+), tests AS (
+    SELECT icb_code, drug_category, count(*) AS n,
+           CASE WHEN count(*) > 2 AND min(rx) < max(rx) AND min(ry) < max(ry) THEN round(corr(rx, ry), 3) END AS r,
+           count(*) FILTER (rate > high) AS outliers
+    FROM ranks GROUP BY icb_code, drug_category
+)
+SELECT means.icb_code, means.drug_category, round(lo / 10) / 10 AS low_mean, round(hi / 10) / 10 AS high_mean,
+       round(lo / nullif(hi, 0), 2) AS ratio, coalesce(n, 0) AS n, r, coalesce(outliers, 0) AS outliers
+FROM means LEFT JOIN tests ON means.icb_code IS NOT DISTINCT FROM tests.icb_code AND means.drug_category = tests.drug_category
+"""

@@ -7,15 +7,17 @@ parameters.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxatlas.operators import audit, gaps, geography, hotspots, ml, panel, prepare, releases, resampling, stats
+from rxatlas.operators import audit, gaps, geography, hotspots, ml, panel, prepare, regions, releases, resampling, stats
 from rxatlas.plans.jobs import _counts, _require
 from rxatlas.plans.models import score_new_months
+from rxatlas.session import materialize
 from rxatlas.sources.extracts import land_extract_files, read_landed
+from rxatlas.sources.reissues import apply_reissues
 from rxatlas.sources.sinks import replace_table
 
 
@@ -107,3 +109,26 @@ def measure_lagged_effects(spark: SparkSession, out_root: str, lags: Sequence[in
     """Write ``lagged_exposure_effect`` from the atlas and each practice's nearest station (``practice_exposure``)."""
     air = _require(spark, "practice_exposure").where("pollutant = 'NO2'")
     return _counts(replace_table(spark, panel.lagged_effects(_require(spark, "atlas_monthly"), air, lags), "lagged_exposure_effect", out_root))
+
+
+def apply_reissued_extracts(
+    spark: SparkSession, resources: DataFrame, read_extract: Callable[[str, str], DataFrame], landing_root: str, out_root: str, keywords: Sequence[str]
+) -> dict:
+    """Replace landed extracts by their reissues and load ``prescribing_raw`` again; ``reissue_changes`` lists the figures that change."""
+
+    def keep(changes: DataFrame) -> DataFrame:
+        return replace_table(spark, changes, "reissue_changes", out_root)
+
+    changes = apply_reissues(spark, resources, read_extract, landing_root, keywords, keep=keep)
+    return {"changed_figures": changes.count(), **_counts(replace_table(spark, read_landed(spark, landing_root), "prescribing_raw", out_root))}
+
+
+def compare_regions(spark: SparkSession, out_root: str, bands: int = 5, threshold: float = 2.0) -> dict:
+    """Write ``region_comparison`` and ``regions_without_bands``; report the latter with their reasons."""
+    places = _require(spark, "practice_imd").select("organisation_code", "imd19")
+    practices = _require(spark, "gp_practices").select("organisation_code", "icb_code").join(places, "organisation_code", "left")
+    banded = materialize(regions.region_bands(practices, bands))
+    compared = regions.compare_regions(_require(spark, "atlas_monthly"), banded, bands, threshold)
+    compared = replace_table(spark, compared, "region_comparison", out_root)
+    without = replace_table(spark, regions.regions_without_bands(banded), "regions_without_bands", out_root)
+    return {"regions": compared.select("icb_code").distinct().count(), "without_bands": [r.asDict() for r in without.collect()]}
