@@ -32,3 +32,21 @@ def test_each_stage_decides(spark, data_root):
     texts = [r.text for r in kept["secret scan"].select("text").collect()]
     assert not any(secrets.find_secrets(t) for t in texts) and any(secrets.MASK in t for t in texts if t)
     assert kept["best-fit packing"].where("piece = 0").count() == kept["source mix"].count()
+
+
+def test_stages_take_odd_rows(spark):
+    """Made-up rows: null and empty texts, repeated rows, null keys and columns named like those of the stages."""
+    key = "AKIA" + "Q7" * 8  # a made-up access id
+    rows = [(1, "a b c d e f " + key, "s", 1), (1, "a b c d e f " + key, "s", 1), (2, None, "s", 2), (3, "", None, None), (None, "g h i", None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long").selectExpr("*", "7 as n_shingles", "'x' as digest", "0L as n_chars")
+    for table, kept in ((docs, 4), (docs.limit(0), 0)):
+        for name, stage in corpus_pipeline.STAGES[1:]:
+            before, table = table, stored(stage(spark, table, ""), "odd-rows")
+            if name == "near duplicates":
+                assert table.count() == kept
+            elif name == "secret scan":
+                assert table.count() == before.count() and not any(key in (r.text or "") for r in table.collect())
+            elif name == "best-fit packing":
+                assert table.where("piece = 0").count() == before.count()
+            if name != "best-fit packing":
+                assert table.columns == docs.columns
