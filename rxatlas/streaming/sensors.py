@@ -21,14 +21,16 @@ from rxatlas.sources.sinks import merge_into_path, read_merged
 KEY = ("station", "pollutant", "year", "month")
 
 
-def sensor_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 10) -> DataFrame:
-    """(file_name, body) of whole text files arriving in ``source_dir``."""
-    raw = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(source_dir)
-    )
+def sensor_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """(file_name, body) of whole text files arriving in ``source_dir``.
+
+    A micro-batch takes all files that are there, or ``files_per_batch`` at most.
+    Every batch has a fixed cost, whatever it holds, and station files are small.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(source_dir)
     return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
 
 

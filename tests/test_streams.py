@@ -45,3 +45,16 @@ def test_station_means_continue_after_a_restart(spark):
         _finish(sensors.maintain_station_means(spark, source, table, checkpoint))
     means = {(r.station, r.month): r.mean_concentration for r in sensors.read_station_means(spark, table).collect()}
     assert means == {("S1", 2): 15.0, ("S1", 3): 7.0}
+
+
+def test_station_files_that_are_there_arrive_in_one_batch(spark):
+    source, table, checkpoint = (scratch_path(spark, f"test-batch-{n}") for n in ("source", "table", "checkpoint"))
+    folder = source.removeprefix("file:")
+    os.makedirs(folder)
+    for i in range(12):  # made-up station files for the test
+        with open(f"{folder}/S{i}_2024.csv", "w") as file:
+            file.write("a\nb\nc\nd\nDate,NO2,Status\n03-02-2024,10,V\nEnd\n")
+    query = sensors.maintain_station_means(spark, source, table, checkpoint)
+    _finish(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]
+    assert sensors.read_station_means(spark, table).count() == 12
