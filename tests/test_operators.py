@@ -238,3 +238,14 @@ def test_band_trend_rounds_an_exact_tie_away_from_zero(spark):
                                  "year int, month int, imd_quintile int, practice_code string, items_per_1000 double")
     for ordered in (rows, rows.orderBy(F.desc("items_per_1000"))):
         assert [tuple(r) for r in aggregate.monthly_band_trend(ordered).collect()] == [(2025, 5, 4, 5, 8.19)]
+
+
+def test_rollup_shuffles_its_rows_once(spark):
+    texts = ("practice_code", "practice_name", "postcode", "icb_name", "icb_code", "bnf_chemical_substance_code", "drug_category")
+    schema = ", ".join(f"{c} string" for c in texts) + ", year int, month int, items long, nic double, actual_cost double"
+    rest = ("ZZ1", "x", "x", "0403", "other", 2025, 1)
+    rows = [("P1", "A", *rest, 1, 0.5, 1.0), ("P1", "A", *rest, 2, 0.5, 1.0), ("P1", "B", *rest, None, 0.5, 1.0), (None, None, *rest, 4, 0.5, 1.0)]
+    rollup = aggregate.monthly_rollup(spark.createDataFrame(rows, schema))
+    assert rollup._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r.practice_code: (r.practice_name, r["items"], r.nic, r.unique_substances) for r in rollup.collect()}
+    assert got == {"P1": ("B", 3, 1.5, 1), None: (None, 4, 0.5, 1)}
