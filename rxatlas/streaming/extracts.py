@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rxatlas.operators.prepare import filter_any_column
 from rxatlas.schemas import PRESCRIPTION_SCHEMA, conform
+from rxatlas.session import partition_writer_session
 from rxatlas.sources.extracts import UNIT_COLUMN
 
 
@@ -42,8 +43,10 @@ def land_region_rows(
 
     The file sink commits each micro-batch in its metadata log together with
     the source offsets in the checkpoint, so every source row lands exactly
-    once even across restarts.  Returns the started query.
+    once even across restarts.  Returns the started query, which runs in a session
+    of its own.
     """
+    spark = partition_writer_session(spark)
     rows = filter_any_column(conform(extract_rows(spark, source_dir, files_per_batch=files_per_batch), PRESCRIPTION_SCHEMA), keywords)
     unit = F.regexp_replace(F.col("extract_name"), r"\W", "_")
     writer = (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rxatlas.operators.aggregate import monthly_rollup
 from rxatlas.operators.prepare import build_fact
 from rxatlas.schemas import PRESCRIPTION_SCHEMA, conform
-from rxatlas.session import scratch_path
+from rxatlas.session import OPEN_PARTITIONS, partition_writer_session, scratch_path
 from rxatlas.streaming import rollup, sensors
+from rxatlas.streaming.extracts import land_region_rows
 from tests.oracle import assert_same_rows
 
 
@@ -58,3 +59,20 @@ def test_station_files_that_are_there_arrive_in_one_batch(spark):
     _finish(query)
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]
     assert sensors.read_station_means(spark, table).count() == 12
+
+
+def test_landing_stream_sorts_no_rows_and_leaves_settings_alone(spark):
+    before = spark.conf.get(OPEN_PARTITIONS)
+    own = partition_writer_session(spark)
+    assert int(own.conf.get(OPEN_PARTITIONS)) > 0
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get(OPEN_PARTITIONS) == before
+
+    source, sink, checkpoint = (scratch_path(spark, f"test-land-{n}") for n in ("source", "sink", "checkpoint"))
+    row = spark.createDataFrame([("E1", "Q9M"), ("E2", "Q9M"), ("E2", "XXX")], "extract_name string, icb_code string")
+    rows = row.select(*[F.col(f.name) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PRESCRIPTION_SCHEMA])
+    rows.write.parquet(source)
+    query = land_region_rows(spark, source, sink, checkpoint, ["q9m"])
+    _finish(query)
+    assert query._jsq.sparkSession().conf().get(OPEN_PARTITIONS) == own.conf.get(OPEN_PARTITIONS)
+    assert sorted(r.extract_name for r in spark.read.parquet(sink).collect()) == ["E1", "E2"]
