@@ -57,13 +57,13 @@ def maintain_rollup(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 32,
+    files_per_batch: int | None = None,
 ):
     """Start the streaming rollup; the result table is ``{table_dir}/rollup``.
 
-    Each micro-batch costs two partition merges, so a catch-up run takes up
-    to ``files_per_batch`` extract files per batch; results do not depend on
-    the batch size.
+    Each micro-batch merges into every month it touches, so a batch takes all files
+    that are there, or ``files_per_batch`` at most; results do not depend on the
+    batch size.
     """
     partial_path = f"{table_dir}/substances"
     rollup_path = f"{table_dir}/rollup"
