@@ -160,9 +160,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are told apart by their size.
     """
-    nth = F.row_number().over(Window.partitionBy("_id").orderBy("_size"))
-    taken = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "copies")
-    taken = taken.withColumn("_nth", nth).select(F.col("_id").alias("_own"), F.col("_nth").alias("_place"), "copies")
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), _words().alias("_size"))
-    rows = rows.withColumn("_nth", nth).join(taken, F.expr("_id <=> _own and _nth = _place"))
+    key = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_none")]
+    taken = mix_sources(docs).groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("size", "copies"))).alias("_taken"))
+    nth = F.row_number().over(Window.partitionBy("_id", "_none").orderBy("_size"))
+    rows = docs.select(F.struct("*").alias("_row"), *key, _words().alias("_size")).withColumn("_nth", nth)
+    # One row of copies for each id: the join finds the documents dealt as the numbering left them.
+    rows = rows.join(taken, ["_id", "_none"]).withColumn("copies", F.element_at("_taken", F.col("_nth"))["copies"])
     return rows.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

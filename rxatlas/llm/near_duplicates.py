@@ -68,6 +68,21 @@ def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return np.packbits(out)
 
 
+def marked(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``df`` with a column ``marked``, true wherever ``keys`` has the row's values of ``on``.
+
+    Few other rows are marked.  The keys are hashed to ``FILTER_BITS`` bits, which all
+    tasks get, so rows without a match need not be shuffled to find that out.
+    """
+    place = F.pmod(F.xxhash64(*on), F.lit(FILTER_BITS)).alias("_place")
+    bits = keys.select(place).groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_place % 64 as int)))").alias("_bits")
+    )
+    found = df.select("*", place).join(F.broadcast(bits), F.shiftright("_place", 6) == F.col("_word"), "left")
+    has = F.coalesce(F.expr("getbit(_bits, cast(_place % 64 as int))") == 1, F.lit(False))
+    return found.select(*df.columns, has.alias("marked"))
+
+
 def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Rare shingles, then keys of frequent ones, under which a set is indexed."""
     n = len(shingles)
@@ -195,7 +210,8 @@ def _links_of_common(index: DataFrame, texts: DataFrame, words: int, percent: in
     Sets connected by such keys form clusters, which hold all their links.  A
     cluster is searched in pairs of blocks of bounded size.
     """
-    keys = index.select("node", F.explode("common").alias("key"))
+    keys = index.where(F.size("common") > 0).select("node", "common").dropDuplicates(["node"])
+    keys = keys.select("node", F.explode("common").alias("key"))
     least = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     clusters = connected_components(keys.join(least, "key").select("node", "least"))
     sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
@@ -234,13 +250,15 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, percent: int
     classes = stored(
         sets.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("first")).select("node", "first.*"), "shingle-classes"
     )
-    index = sets.join(classes, ["node", *KEY], "left_semi").dropDuplicates(["node"])
-    rare = index.select("node", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("place", "key"))
+    index = sets.where("n_shingles > 0").select("node", "n_shingles", "rare", "common")  # equal sets have equal keys
+    rare = index.dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("place", "key"))
     ordered = rare.select("key", "node", "n", F.col("place").cast("long")).repartition("key").sortWithinPartitions("key")
     pairs = stored(ordered.mapInArrow(lambda rows: _candidates(rows, percent), "a long, b long").distinct(), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(index.where(F.size("common") > 0).select("node")).distinct()
+    chosen = stored(classes.join(wanted, "node"), "candidate-keys")
     # A key belongs to one node, and the join has already dealt the texts by key.
-    needed = stored(texts.join(classes.join(wanted, "node"), KEY).dropDuplicates(KEY).select("node", "text"), "candidate-texts")
+    few = marked(texts, chosen, KEY).where("marked")
+    needed = stored(few.join(chosen, KEY).dropDuplicates(KEY).select("node", "text"), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -268,10 +286,16 @@ def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int =
     All columns stay.  Documents without words all stay, except that rows which
     repeat both id and text count as one.
     """
-    found = near_duplicate_components(docs, words, percent)
+    found = stored(near_duplicate_components(docs, words, percent), "near-duplicates")
     alone = F.when(F.col("n_shingles") == 0, F.struct(*KEY))
-    first = found.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), *KEY)).alias("f"))
-    first = first.select(F.col("f.doc_id").alias("_id"), F.col("f.digest").alias("_digest"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_own"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"))
-    kept = rows.join(first, F.expr("_own <=> _id and _text = _digest"), "left_semi").dropDuplicates(["_own", "_text"])
-    return kept.select("_row.*")
+    groups = found.groupBy(F.col("component_id").alias("_group"), alone.alias("alone")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), *KEY)).alias("f"), F.count("*").alias("n")
+    )
+    first = stored(groups.select("_group", "n", F.col("f.doc_id").alias("_id"), F.col("f.digest").alias("_digest")), "first-documents")
+    # Most documents are alone in their group, so only the others are shuffled.
+    grouped = found.join(first.where("n > 1"), F.expr("component_id <=> _group"), "left_semi")
+    own = F.when(F.col("doc_id") != NO_ID, F.col("doc_id").cast("long")).alias("_own")
+    rows = docs.select(F.struct("*").alias("_row"), own, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"))
+    rows = marked(rows, grouped.select(F.col("doc_id").alias("_own"), F.col("digest").alias("_text")), ["_own", "_text"])
+    kept = rows.where("marked").join(first, F.expr("_own <=> _id and _text = _digest"), "left_semi").dropDuplicates(["_own", "_text"])
+    return rows.where("not marked").union(kept).select("_row.*")

@@ -124,3 +124,21 @@ def test_components_of_chains_and_hubs(spark):
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 250: 200, 300: 200}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_only_rows_that_may_match_are_marked(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "id * 3 as digest")
+    keys = rows.where("digest % 300 = 0 or doc_id is null")
+    found = near_duplicates.marked(rows, keys, ["doc_id", "digest"])
+    wanted = {r.digest for r in keys.collect()}
+    got = [r.digest for r in found.where("marked").collect()]
+    assert found.count() == 20_000 and wanted <= set(got) and len(got) < len(wanted) + 10
+
+
+def test_documents_alone_in_their_group_are_not_shuffled(spark):
+    words = [" ".join(f"{a}{i}" for i in range(30)) for a in "abc"]
+    docs = [(1, words[0]), (2, words[0] + " x"), (3, words[1]), (3, words[1]), (4, words[2]), (5, None), (6, " ")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
+    alone = kept._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "_row" in alone and not re.search(r"_text#\d+L = _digest", alone)

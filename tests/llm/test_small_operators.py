@@ -373,3 +373,22 @@ def test_a_language_without_common_words_hides_no_junk(spark):
     kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert [i for i, k in kept.items() if not k] == [200, 201]
     assert quality_rules.judge_quality(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_mix_shuffles_the_documents_once(spark):
+    docs = [(i % 50 if i % 7 else None, "a " * (i % 9), "s" if i % 3 else None) for i in range(200)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        mixed = mixing.mixed_documents(df)
+        plan = mixed._jdf.queryExecution().executedPlan().executedPlan()
+        while plan.nodeName() != "SortMergeJoin":
+            plan = plan.children().apply(0)
+        assert plan.children().apply(0).toString().count("Exchange") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    copies = mixing.mix_sources(df)
+    wanted = copies.groupBy("doc_id", "size").agg(F.sum("copies").alias("n")).where("n > 0").collect()
+    got = mixed.groupBy("doc_id", F.expr("cast(length(text) / 2 as long)").alias("size")).agg(F.count("*").alias("n")).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, wanted))
