@@ -249,3 +249,20 @@ def test_rollup_shuffles_its_rows_once(spark):
     assert rollup._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     got = {r.practice_code: (r.practice_name, r["items"], r.nic, r.unique_substances) for r in rollup.collect()}
     assert got == {"P1": ("B", 3, 1.5, 1), None: (None, 4, 0.5, 1)}
+
+
+def test_rollup_parts_do_not_depend_on_the_shuffle_partitions(spark):
+    texts = ("practice_code", "practice_name", "postcode", "icb_name", "icb_code", "bnf_chemical_substance_code", "drug_category")
+    schema = ", ".join(f"{c} string" for c in texts) + ", year int, month int, items long, nic double, actual_cost double"
+    rows = [(f"P{i}", "A", "ZZ1", "x", "x", "0403", "other", 2025, 1, 1, 0.5, 1.0) for i in range(1000)]
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        parts = aggregate.monthly_rollup(spark.createDataFrame(rows, schema)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in parts) == 1000
+    assert max(r["count"] for r in parts) < 50
